@@ -257,3 +257,206 @@ def category_upsert_case_insensitive(spark: SparkSession, sf_dir: str) -> DataFr
     )
     store.publish("categoria_merge", merged, key=["id"])
     return store.read("categoria_merge").select("id", "nome", "action")
+
+
+# ------------------------------------------------------------ analyses
+def _base(spark: SparkSession, sf_dir: str):
+    from reelstar.plans.facts import RentalBase as _RB
+
+    return _RB(Sources(spark, sf_dir))
+
+
+def monthly_revenue_rollup(spark, sf_dir):
+    """Revenue and rentals per month, per year and overall."""
+    from reelstar.plans import analytics as A
+
+    return A.monthly_revenue_rollup(_base(spark, sf_dir))
+
+
+def monthly_revenue_growth(spark, sf_dir):
+    """Month-over-month change in revenue and rentals."""
+    from reelstar.plans import analytics as A
+
+    return A.monthly_revenue_growth(_base(spark, sf_dir))
+
+
+def top_actors_running_totals(spark, sf_dir):
+    """Ten most rented actors per month with running totals."""
+    from reelstar.plans import analytics as A
+
+    return A.top_actors_running_totals(_base(spark, sf_dir))
+
+
+def stock_per_store(spark, sf_dir):
+    """Copies per store and category, and how many are out."""
+    from reelstar.plans import analytics as A
+
+    return A.stock_per_store(_base(spark, sf_dir))
+
+
+def unreturned_rentals(spark, sf_dir):
+    """Rentals never returned, with replacement cost at risk."""
+    from reelstar.plans import analytics as A
+
+    return A.unreturned_rentals(_base(spark, sf_dir))
+
+
+def overdue_returns(spark, sf_dir):
+    """Returned rentals kept longer than allowed, per month and store."""
+    from reelstar.plans import analytics as A
+
+    return A.overdue_returns(_base(spark, sf_dir))
+
+
+def customer_lifetime_summary(spark, sf_dir):
+    """Lifetime rentals, films and payments per customer."""
+    from reelstar.plans import analytics as A
+
+    return A.customer_lifetime_summary(_base(spark, sf_dir))
+
+
+def film_revenue_rank_in_category(spark, sf_dir):
+    """Top five films by revenue in each category."""
+    from reelstar.plans import analytics as A
+
+    return A.film_revenue_rank_in_category(_base(spark, sf_dir))
+
+
+def customer_cohort_retention(spark, sf_dir):
+    """Cohorts by month of first rental and their later activity."""
+    from reelstar.plans import analytics as A
+
+    return A.customer_cohort_retention(_base(spark, sf_dir))
+
+
+def revenue_by_country_month(spark, sf_dir):
+    """Rentals and revenue per customer country and month."""
+    from reelstar.plans import analytics as A
+
+    return A.revenue_by_country_month(_base(spark, sf_dir))
+
+
+def staff_monthly_productivity(spark, sf_dir):
+    """Per employee and month: rentals, revenue and share."""
+    from reelstar.plans import analytics as A
+
+    return A.staff_monthly_productivity(_base(spark, sf_dir))
+
+
+def payment_reconciliation(spark, sf_dir):
+    """Per rental: payments against the film's rate."""
+    from reelstar.plans import analytics as A
+
+    return A.payment_reconciliation(_base(spark, sf_dir))
+
+
+def customer_namesakes(spark, sf_dir):
+    """Customers whose names reports cannot tell apart."""
+    from reelstar.plans import analytics as A
+
+    return A.customer_namesakes(Sources(spark, sf_dir).renter)
+
+
+def rental_change_log(spark, sf_dir):
+    """How rentals changed across extracts, per month."""
+    from reelstar.plans import analytics as A
+
+    return A.rental_change_log(Sources(spark, sf_dir).rental)
+
+
+def dim_customer_history(spark, sf_dir):
+    """Customer dimension with a version per change of name or city."""
+    from reelstar.plans import analytics as A
+
+    src = Sources(spark, sf_dir)
+    store = WarehouseStore(spark, new_work_dir(spark, "customer-history"))
+    store.publish(
+        "cliente_historico",
+        A.customer_history_rows(src.renter, src.address, src.city),
+        key=["customer_id", "version"],
+    )
+    return store.read("cliente_historico")
+
+
+# ------------------------------------------------------------ quality
+def check_primary_keys(spark, sf_dir):
+    from reelstar.plans import quality as Q
+
+    return Q.check_primary_keys(Sources(spark, sf_dir))
+
+
+def check_column_domains(spark, sf_dir):
+    from reelstar.plans import quality as Q
+
+    return Q.check_column_domains(Sources(spark, sf_dir))
+
+
+def check_foreign_keys(spark, sf_dir):
+    from reelstar.plans import quality as Q
+
+    return Q.check_foreign_keys(Sources(spark, sf_dir))
+
+
+def source_profile(spark, sf_dir):
+    from reelstar.plans import quality as Q
+
+    return Q.source_profile(Sources(spark, sf_dir))
+
+
+# ------------------------------------------------------------ ingest and layout
+def ingest_rentals(spark, sf_dir):
+    """Clean current rental table, one row per rental."""
+    from reelstar.plans import maintenance as M
+
+    store = WarehouseStore(spark, new_work_dir(spark, "ingest-rentals"))
+    return M.ingest_rentals(store, Sources(spark, sf_dir).rental)
+
+
+def ingest_payments(spark, sf_dir):
+    """Clean payment table with orphan payments flagged and set aside."""
+    from reelstar.plans import maintenance as M
+
+    src = Sources(spark, sf_dir)
+    store = WarehouseStore(spark, new_work_dir(spark, "ingest-payments"))
+    return M.ingest_payments(store, src.payment, src.rental)
+
+
+def cluster_rentals_by_date(spark, sf_dir):
+    """Current rentals rewritten in rental_date order."""
+    from reelstar.plans import maintenance as M
+    from reelstar.sources.clean import current_rentals
+
+    store = WarehouseStore(spark, new_work_dir(spark, "rentals-by-date"))
+    return M.cluster_by(store, "rental_by_date", current_rentals(Sources(spark, sf_dir).rental), "rental_date")
+
+
+def cluster_payments_by_amount(spark, sf_dir):
+    """Payments without repeats rewritten in amount order."""
+    from reelstar.plans import maintenance as M
+    from reelstar.sources.clean import distinct_payments
+
+    store = WarehouseStore(spark, new_work_dir(spark, "payments-by-amount"))
+    return M.cluster_by(store, "payment_by_amount", distinct_payments(Sources(spark, sf_dir).payment), "amount")
+
+
+def rentals_in_date_range(spark, sf_dir):
+    """Daily rentals and revenue for March 2025, served from the date-ordered table."""
+    from reelstar.plans import maintenance as M
+
+    by_date = cluster_rentals_by_date(spark, sf_dir)
+    return M.rentals_in_date_range(by_date, Sources(spark, sf_dir).payment)
+
+
+def payments_in_amount_range(spark, sf_dir):
+    """Monthly count and total of payments from 4.99 to 9.99, from the amount-ordered table."""
+    from reelstar.plans import maintenance as M
+
+    return M.payments_in_amount_range(cluster_payments_by_amount(spark, sf_dir))
+
+
+def incremental_fact_month(spark, sf_dir, cutoff: str = "2025-06-01 00:00:00"):
+    """Monthly grain refreshed only for months touched by rows after the cutoff."""
+    from reelstar.plans.incremental import incremental_month_refresh
+
+    wh = Warehouse(spark, sf_dir, new_work_dir(spark, "incremental-month"))
+    return incremental_month_refresh(wh, cutoff)
