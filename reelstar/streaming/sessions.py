@@ -1,0 +1,40 @@
+"""Gap-based sessions that stay parallel for a very active key.
+
+A plain ``lag`` over ``partitionBy(customer)`` or ``session_window`` sorts
+each customer's whole history in one task; the house account alone holds a
+tenth of all rentals.  Here rows are split by (key, day): gaps are found
+inside each day with a window, the first row of a day looks back to the
+previous active day's last event through a small per-day summary, and
+session numbers are prefix sums of session starts over that summary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_micros: int, count_col: str = "rentals") -> DataFrame:
+    """One row per session: key, start, end (last event + gap) and row count."""
+    d = df.withColumn("_day", F.to_date(ts))
+    w_in = Window.partitionBy(key, "_day").orderBy(ts)
+    d = d.withColumn("_prev", F.lag(ts).over(w_in))
+    days = d.groupBy(key, "_day").agg(F.max(ts).alias("_last"))
+    w_days = Window.partitionBy(key).orderBy("_day")
+    days = days.withColumn("_prev_day_last", F.lag("_last").over(w_days))
+    d = d.join(days.select(key, "_day", "_prev_day_last"), [key, "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    start = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > F.lit(gap_micros))
+    d = d.withColumn("_start", start.cast("long"))
+    per_day = d.groupBy(key, "_day").agg(F.sum("_start").alias("_starts"))
+    per_day = per_day.withColumn(
+        "_base", F.coalesce(F.sum("_starts").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    d = d.join(per_day.select(key, "_day", "_base"), [key, "_day"])
+    w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_session", F.col("_base") + F.sum("_start").over(w_run))
+    return d.groupBy(key, "_session").agg(
+        F.min(ts).alias("visit_start"),
+        F.timestamp_add("MICROSECOND", F.lit(gap_micros), F.max(ts)).alias("visit_end"),
+        F.count(F.lit(1)).alias(count_col),
+    ).drop("_session")
