@@ -460,3 +460,86 @@ def incremental_fact_month(spark, sf_dir, cutoff: str = "2025-06-01 00:00:00"):
 
     wh = Warehouse(spark, sf_dir, new_work_dir(spark, "incremental-month"))
     return incremental_month_refresh(wh, cutoff)
+
+
+# ------------------------------------------------------------ approximate answers
+def approx_distinct_customers_per_month(spark, sf_dir):
+    """Estimated distinct renting customers per month."""
+    from reelstar.plans import approx
+
+    return approx.approx_distinct_customers_per_month(Sources(spark, sf_dir).rental)
+
+
+def approx_rental_duration_quantiles(spark, sf_dir):
+    """Median and 90th-percentile hours held per category."""
+    from reelstar.plans import approx
+
+    return approx.approx_rental_duration_quantiles(_base(spark, sf_dir))
+
+
+def approx_top_films(spark, sf_dir):
+    """The twenty most rented films."""
+    from reelstar.plans import approx
+
+    return approx.approx_top_films(_base(spark, sf_dir))
+
+
+def sample_rentals_by_month(spark, sf_dir):
+    """Reproducible one-percent sample of current rentals."""
+    from reelstar.plans import approx
+
+    return approx.sample_rentals_by_month(Sources(spark, sf_dir).rental)
+
+
+# ------------------------------------------------------------ models
+def _model_dir(spark, label):
+    from reelstar.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return new_work_dir(spark, label)
+
+
+def unpaid_risk_model(spark, sf_dir):
+    """Chance each rental is never paid; model and held-out AUC saved."""
+    from reelstar.plans import models
+
+    scores, _ = models.unpaid_risk(_base(spark, sf_dir), _model_dir(spark, "unpaid-model"))
+    return scores
+
+
+def return_delay_model(spark, sf_dir):
+    """Predicted days kept per rental; model and held-out error saved."""
+    from reelstar.plans import models
+
+    preds, _ = models.return_delay(_base(spark, sf_dir), _model_dir(spark, "return-model"))
+    return preds
+
+
+def monthly_rentals_forecast(spark, sf_dir):
+    """Rentals per store for the next three months."""
+    from reelstar.plans import models
+
+    return models.monthly_rentals_forecast(_base(spark, sf_dir))
+
+
+def film_recommendations(spark, sf_dir):
+    """Ten unseen films per customer."""
+    from reelstar.plans import models
+
+    return models.film_recommendations(_base(spark, sf_dir), _model_dir(spark, "recommend-model"))
+
+
+def customer_segments(spark, sf_dir):
+    """Customer segments by recency, frequency and spend."""
+    from reelstar.plans import models
+
+    return models.customer_segments(_base(spark, sf_dir), _model_dir(spark, "segments-model"))
+
+
+def actor_costar_groups(spark, sf_dir):
+    """Connected groups of actors through shared films."""
+    from reelstar.plans import models
+
+    _model_dir(spark, "costar")
+    src = Sources(spark, sf_dir)
+    return models.actor_costar_groups(src.film_actor, src.actor)
