@@ -323,3 +323,37 @@ def customer_namesakes(renter: DataFrame) -> DataFrame:
     return g.where(F.col("customers") >= 2).select(
         "name_key", "customers", F.col("customer_ids").cast(T.ArrayType(T.LongType()))
     )
+
+
+def profit_loss_by_month(base: RentalBase) -> DataFrame:
+    """The paid-against-unpaid figures of the profit and loss report per rental month.
+
+    Same measures as the one-row paid/unpaid grain (pairs, revenue, rentals
+    without any payment and their value at the film's rate), plus the net
+    paid count and value, for every calendar month (empty months as zero).
+    """
+    per_copy = base.measures.groupBy("inventory_id", "ano", "mes").agg(
+        F.sum("pairs").alias("pairs"), F.sum("paid").alias("paid"), F.count_if("unpaid").alias("unpaid")
+    )
+    rates = base.src.inventory.select("inventory_id", "film_id").join(
+        base.src.film.select("film_id", "rental_rate"), "film_id"
+    ).select("inventory_id", "rental_rate")
+    j = per_copy.join(rates, "inventory_id", "left")
+    per_month = j.groupBy("ano", "mes").agg(
+        F.sum("pairs").alias("qty"),
+        F.sum("paid").alias("valor_total"),
+        F.sum("unpaid").alias("nao_pagos"),
+        F.sum(F.when(F.col("unpaid") > 0, F.col("rental_rate") * F.col("unpaid"))).alias("valor_nao_pago"),
+    )
+    rows = attach_calendar(per_month, calendar_of(base), how="calendar")
+    qty = F.coalesce("qty", F.lit(0)).cast("bigint")
+    unpaid = F.coalesce("nao_pagos", F.lit(0)).cast("bigint")
+    return rows.select(
+        "ano", "mes",
+        qty.alias("qty"),
+        F.col("valor_total").cast("decimal(18,2)").alias("valor_total"),
+        unpaid.alias("qtd_emprestimos_nao_pagos"),
+        F.col("valor_nao_pago").cast("double").alias("valor_total_nao_pago"),
+        (qty - unpaid).alias("emprestimos_pagos"),
+        (F.col("valor_total").cast("double") - F.col("valor_nao_pago").cast("double")).alias("valor_pago"),
+    )

@@ -543,3 +543,10 @@ def actor_costar_groups(spark, sf_dir):
     _model_dir(spark, "costar")
     src = Sources(spark, sf_dir)
     return models.actor_costar_groups(src.film_actor, src.actor)
+
+
+def profit_loss_by_month(spark, sf_dir):
+    """Paid against unpaid rentals and value per rental month."""
+    from reelstar.plans import analytics as A
+
+    return A.profit_loss_by_month(_base(spark, sf_dir))

@@ -75,14 +75,17 @@ def load_dimensions(store: WarehouseStore, src, names, calendar: str = "complete
 class Warehouse:
     """A warehouse under ``root`` loaded from the extracts in ``source_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.src = Sources(spark, source_dir)
         self.store = WarehouseStore(spark, root)
         self._base: RentalBase | None = None
 
     def base(self) -> RentalBase:
         """Cleaned rentals and measures, written once to the warehouse and reused."""
+        if self._base is None and not self.materialize:
+            self._base = RentalBase(self.src)
         if self._base is None:
             if not self.store.exists("clean_rental"):
                 self.store.publish("clean_rental", current_rentals(self.src.rental), key=["rental_id"])
@@ -152,8 +155,12 @@ class Warehouse:
 
 
 def warehouse_with(spark: SparkSession, sf_dir: str, grains=(), dims=(), label: str = "warehouse") -> Warehouse:
-    """A fresh warehouse in the shared folder with the given dimensions and grains loaded."""
-    wh = Warehouse(spark, sf_dir, new_work_dir(spark, label))
+    """A fresh warehouse in the shared folder with the given dimensions and grains loaded.
+
+    With a single grain the cleaned rental views are planned inline instead
+    of being written first, since only one grain reads them.
+    """
+    wh = Warehouse(spark, sf_dir, new_work_dir(spark, label), materialize=len(grains) > 1)
     needed = set(dims)
     for g in grains:
         needed |= set(GRAIN_DIMENSIONS[g])
