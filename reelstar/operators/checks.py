@@ -81,16 +81,41 @@ def check_load(
     references: list[tuple[str, DataFrame, str]] = (),
     name: str = "table",
 ) -> None:
-    """Raise ``LoadRejected`` if staged rows break the key, a rule or a reference."""
+    """Raise ``LoadRejected`` if staged rows break the key, a rule or a reference.
+
+    Key and domain rules are evaluated in one aggregation (rule counts are
+    summed per key, then over keys), and all references in one union of
+    anti joins, so a load costs at most two jobs of checks.
+    """
     problems = []
-    if key and primary_key_violations(staged, key).limit(1).count():
-        problems.append(f"duplicate or NULL key {key}")
-    for rule, n in domain_violations(staged, list(rules)).items():
-        if n:
-            problems.append(f"{n} rows break {rule}")
-    for column, parent, parent_column in references:
-        n = orphans(staged, column, parent, parent_column).limit(1).count()
-        if n:
-            problems.append(f"{column} has values missing from its dimension")
+    rules = list(rules)
+    if key or rules:
+        rule_counts = [F.count_if(F.coalesce(r.broken, F.lit(False))).alias(f"_r{i}") for i, r in enumerate(rules)]
+        if key:
+            any_null = F.lit(False)
+            for k in key:
+                any_null = any_null | F.col(k).isNull()
+            per_key = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), *rule_counts)
+            totals = per_key.agg(
+                F.count_if((F.col("_n") > 1) | any_null).alias("_dup"),
+                *[F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(f"_r{i}") for i in range(len(rules))],
+            ).first()
+            if totals["_dup"]:
+                problems.append(f"duplicate or NULL key {key}")
+        else:
+            totals = staged.agg(*rule_counts).first()
+        for i, r in enumerate(rules):
+            if totals[f"_r{i}"]:
+                problems.append(f"{totals[f'_r{i}']} rows break {r.name}")
+    if references:
+        parts = [
+            orphans(staged, column, parent, parent_column).select(F.lit(column).alias("column")).limit(1)
+            for column, parent, parent_column in references
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        for row in union.collect():
+            problems.append(f"{row['column']} has values missing from its dimension")
     if problems:
         raise LoadRejected(f"{name}: " + "; ".join(problems))
