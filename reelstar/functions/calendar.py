@@ -95,3 +95,10 @@ def attach_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") ->
     if how == "calendar":
         return cal.join(rows, ["ano", "mes"], "left")
     return rows.join(cal, ["ano", "mes"], how)
+
+
+def add_month(ts: str | Column) -> Column:
+    """One calendar month later, keeping the time of day and clamping the day
+    to the target month's length (31 January becomes 28 or 29 February)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MONTH", F.lit(1), col)

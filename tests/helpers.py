@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 
 import reelstar.plans.jobs as jobs
+import reelstar.plans.primitives as primitives
 import reelstar.streaming.jobs as streams
 
 TABLES = ["rental", "payment", "inventory", "film", "film_category", "category", "actor",
@@ -49,5 +50,19 @@ def duck(folder: str):
     return con
 
 
+ALIASES = {
+    "cluster_by_date": "cluster_rentals_by_date",
+    "cluster_by_amount": "cluster_payments_by_amount",
+    "join_star": "report_film_category_month",
+    "sort_ascending": "report_film_month",
+    "sort_mixed": "report_actor_category_month",
+    "subtract_measures": "report_profit_loss",
+}
+
+
 def job(name: str):
-    return getattr(jobs, name, None) or getattr(streams, name)
+    name = ALIASES.get(name, name)
+    for module in (primitives, jobs, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
