@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from reelstar.functions.calendar import attach_calendar, number_months
 from reelstar.functions.labels import coalesce_zero, concat_label
-from reelstar.functions.time import days_between, epoch_micros, hours_between, month_index, ntz
+from reelstar.functions.time import days_between, epoch_micros, month_index, ntz
 from reelstar.operators.ranking import top_k_per_group
 from reelstar.plans import dimensions as D
 from reelstar.plans.facts import RentalBase
