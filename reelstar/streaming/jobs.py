@@ -8,6 +8,7 @@ result table read back.
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.time import MICROS_PER_HOUR, month_index
 from reelstar.schemas import SOURCE_SCHEMAS
-from reelstar.session import FileSystem, ensure_checkpoint_dir
+from reelstar.session import FileSystem
 from reelstar.sources.clean import RENTAL_COLUMNS
 from reelstar.sources.tables import read_source
 from reelstar.streaming.sessions import sessionize
@@ -173,32 +174,53 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
 def run_current_rentals_upsert(spark: SparkSession, folder: str, work: str, rental_glob=None, buckets: int = 16) -> DataFrame:
     """Upsert the change stream into the current-rentals table by rental_id.
 
-    Only the hash buckets a batch touches are rewritten; a row replaces the
-    stored one only when its last_update is not older.  The merged rows are
-    checkpointed before the overwrite so the write never reads the files it
-    replaces.
+    The table is split into hash buckets of rental_id, one folder each.  A
+    batch merges its rows into the buckets it touches (a row wins only when
+    its last_update is not older than the stored row's) and writes the merged
+    buckets to a staging folder; each bucket is then swapped in with two
+    renames, the old copy parked under a folder named after the batch.  If the
+    driver stops between the two renames, the replay of that batch first
+    moves any parked bucket whose live folder is missing back into place.
+    Merging the same batch twice gives the same rows, so replays are safe.
     """
-    ensure_checkpoint_dir(spark)
     target = f"{work}/current"
     fs = FileSystem(spark, target)
+    fs.mkdirs(target)
+
+    def live_buckets() -> list[str]:
+        return [d for d in fs.list_dirs(target) if d.startswith("bucket=")]
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        tag = f"{batch_id:012d}"
+        for earlier in [d for d in fs.list_dirs(work) if d.startswith(f"parked-{tag}-")]:
+            for name in fs.list_dirs(f"{work}/{earlier}"):
+                if not fs.exists(f"{target}/{name}"):
+                    fs.rename(f"{work}/{earlier}/{name}", f"{target}/{name}")
+        attempt = f"{tag}-{uuid.uuid4().hex[:8]}"
+        parked, staging = f"{work}/parked-{attempt}", f"{work}/staging-{attempt}"
         new = df.select(*RENTAL_COLUMNS).withColumn("bucket", F.pmod("rental_id", F.lit(buckets)))
         touched = touched_keys(new, "bucket")
         if not touched:
             return
         rows = new
-        if fs.exists(target):
+        if live_buckets():
             stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
             rows = stored.select(*RENTAL_COLUMNS, "bucket").unionByName(new)
         others = [c for c in RENTAL_COLUMNS if c not in ("rental_id", "last_update")]
         latest = rows.groupBy("rental_id", "bucket").agg(
             *[F.max_by(c, "last_update").alias(c) for c in others], F.max("last_update").alias("last_update")
         )
-        replace_partitions(latest.checkpoint(), target, "bucket")
+        latest.write.partitionBy("bucket").parquet(staging)
+        fs.mkdirs(parked)
+        for name in fs.list_dirs(staging):
+            if fs.exists(f"{target}/{name}"):
+                fs.rename(f"{target}/{name}", f"{parked}/{name}")
+            fs.rename(f"{staging}/{name}", f"{target}/{name}")
+        fs.delete_own(parked)
+        fs.delete_own(staging)
 
     run_available(stream_source(spark, folder, "rental", rental_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    if not fs.exists(target):
+    if not live_buckets():
         return spark.createDataFrame([], SOURCE_SCHEMAS["rental"])
     return spark.read.parquet(target).select(*RENTAL_COLUMNS)
 

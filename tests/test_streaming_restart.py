@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelstar.session import new_work_dir
 from reelstar.sources.clean import current_rentals
@@ -51,3 +52,32 @@ def test_monthly_stream_resumes(spark, data_dir, tmp_path):
     resumed = run_monthly_totals(spark, staged, work, "rental-*.parquet", "payment-*.parquet")
     fresh = run_monthly_totals(spark, src, new_work_dir(spark, "fresh-monthly"))
     assert rows(resumed) == rows(fresh)
+
+
+def test_upsert_stream_survives_a_stop_between_bucket_swaps(spark, data_dir, tmp_path, monkeypatch):
+    from reelstar.session import FileSystem
+
+    src = os.path.join(data_dir, "sf0.001")
+    staged = str(tmp_path / "arrivals")
+    split_table(src, "rental", staged, 2)
+    os.rename(f"{staged}/rental-001.parquet", f"{staged}/rental-001.parquet.later")
+    work = new_work_dir(spark, "crash-upsert")
+    run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
+    os.rename(f"{staged}/rental-001.parquet.later", f"{staged}/rental-001.parquet")
+
+    real = FileSystem.rename
+    calls = {"n": 0}
+
+    def stop_after_parking(self, a, b):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise OSError("stopped")  # a made-up stop between the two renames of a bucket swap
+        return real(self, a, b)
+
+    monkeypatch.setattr(FileSystem, "rename", stop_after_parking)
+    with pytest.raises(Exception):
+        run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
+    monkeypatch.setattr(FileSystem, "rename", real)
+    out = run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
+    want = current_rentals(read_source(spark, src, "rental"))
+    assert rows(out) == rows(want)
