@@ -30,53 +30,49 @@ def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------ monthly totals
 def run_monthly_totals(spark: SparkSession, folder: str, work: str, rental_glob=None, payment_glob=None) -> DataFrame:
-    """Monthly distinct rentals and revenue, maintained as both streams arrive."""
-    rentals = stream_source(spark, folder, "rental", rental_glob).select(
-        F.lit("r").alias("kind"), "rental_id", "rental_date",
-        F.lit(None).cast("long").alias("payment_id"), F.lit(None).cast("decimal(5,2)").alias("amount"),
+    """Monthly distinct rentals and revenue, maintained as both streams arrive.
+
+    Keyed state does the heavy lifting: ``dropDuplicates`` keeps each
+    rental_id and payment_id once however late or often it arrives, and a
+    stream-stream join on rental_id pairs every payment with its rental
+    whichever comes first.  No watermark is set, because every row counts
+    however late it is; the state lives in the state store and each batch
+    only touches the keys it carries.  A batch therefore emits only new
+    rentals and newly paired payments; their per-month deltas are written
+    under the batch id (a replay overwrites them), and the result rows of
+    the months the batch touched are re-summed from the deltas.
+    """
+    rentals = (
+        stream_source(spark, folder, "rental", rental_glob)
+        .select("rental_id", "rental_date")
+        .dropDuplicates(["rental_id"])
     )
-    payments = stream_source(spark, folder, "payment", payment_glob).select(
-        F.lit("p").alias("kind"), "rental_id", F.lit(None).cast("timestamp_ntz").alias("rental_date"),
-        "payment_id", "amount",
+    payments = (
+        stream_source(spark, folder, "payment", payment_glob)
+        .where(F.col("rental_id").isNotNull())
+        .select("payment_id", F.col("rental_id").alias("paid_rental"), "amount")
+        .dropDuplicates(["payment_id"])
+    )
+    mi = month_index(F.year("rental_date"), F.month("rental_date")).alias("mi")
+    paired = payments.join(rentals, F.col("paid_rental") == F.col("rental_id"))
+    deltas = rentals.select(mi, F.lit(1).cast("long").alias("rentals"), F.lit(None).cast("decimal(18,2)").alias("revenue")).unionByName(
+        paired.select(mi, F.lit(0).cast("long").alias("rentals"), F.col("amount").cast("decimal(18,2)").alias("revenue"))
     )
-    rstate = KeyedState(spark, f"{work}/state/rentals", "mi")
-    pstate = KeyedState(spark, f"{work}/state/payments", "bucket")
+    state = KeyedState(spark, f"{work}/deltas", "mi")
     result = f"{work}/result"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        new_r = df.where("kind = 'r'").select(
-            "rental_id", month_index(F.year("rental_date"), F.month("rental_date")).alias("mi")
-        ).distinct()
-        new_p = df.where("kind = 'p' AND rental_id IS NOT NULL").select(
-            "payment_id", "rental_id", "amount", F.pmod("rental_id", F.lit(64)).alias("bucket")
-        ).distinct()
-        rstate.append(new_r, batch_id)
-        pstate.append(new_p, batch_id)
-        months = set(touched_keys(new_r, "mi"))
-        all_r = rstate.read()
-        if all_r is not None:
-            paid_for = all_r.join(new_p.select("rental_id").distinct(), "rental_id", "left_semi")
-            months |= set(touched_keys(paid_for, "mi"))
-        df.unpersist()
+        per = df.groupBy("mi").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
+        state.append(per, batch_id)
+        months = touched_keys(per, "mi")
         if not months:
             return
-        r = rstate.read(sorted(months)).select("rental_id", "mi").distinct()
-        p = pstate.read()
-        per_rental = (
-            p.join(r.select("rental_id"), "rental_id", "left_semi")
-            .dropDuplicates(["payment_id"])
-            .groupBy("rental_id").agg(F.sum("amount").alias("v"))
-        )
-        out = r.join(per_rental, "rental_id", "left").groupBy("mi").agg(
-            F.count(F.lit(1)).alias("rentals"), F.sum("v").alias("revenue")
-        )
+        out = state.read(months).groupBy("mi").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
         replace_partitions(out, result, "mi")
 
-    writer = rentals.unionByName(payments).writeStream.foreachBatch(batch)
-    run_available(writer, f"{work}/checkpoint")
+    run_available(deltas.writeStream.foreachBatch(batch), f"{work}/checkpoint")
     res = _read_result(spark, result, "mi int, rentals long, revenue decimal(18,2)")
-    return res.select(
+    return res.where(F.col("rentals") > 0).select(
         F.floor(F.col("mi") / 12).cast("int").alias("ano"),
         (F.pmod(F.col("mi"), F.lit(12)) + 1).cast("int").alias("mes"),
         F.col("rentals").cast("bigint"),
