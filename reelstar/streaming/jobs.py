@@ -19,7 +19,6 @@ from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.session import FileSystem
 from reelstar.sources.clean import RENTAL_COLUMNS
 from reelstar.sources.tables import read_source
-from reelstar.streaming.sessions import sessionize
 from reelstar.streaming.state import KeyedState, replace_partitions, run_available, stream_source, touched_keys
 
 def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -143,27 +142,48 @@ def run_store_revenue_sliding(spark: SparkSession, folder: str, work: str, payme
 
 
 # ------------------------------------------------------------ customer visits
-def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob=None, buckets: int = 32) -> DataFrame:
-    """Visits: runs of a customer's rentals at most two hours apart."""
-    state = KeyedState(spark, f"{work}/state/rentals", "bucket")
-    result = f"{work}/result"
+def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
+    """Visits: runs of a customer's rentals at most two hours apart.
+
+    Rentals are de-duplicated by rental_id in the state store, then each
+    customer's visits are kept as keyed state (``applyInPandasWithState``)
+    and merged with the batch's new rentals only.  Every batch writes the
+    full visit list of the customers it touched under its batch id; the
+    result is each customer's list from the latest batch that touched it.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.select("rental_id", "customer_id", "rental_date",
-                        F.pmod("customer_id", F.lit(buckets)).alias("bucket")).distinct()
-        state.append(new, batch_id)
-        touched = touched_keys(new, "bucket")
-        if not touched:
-            return
-        r = state.read(touched).dropDuplicates(["rental_id"])
-        visits = sessionize(r, "customer_id", "rental_date", 2 * MICROS_PER_HOUR)
-        replace_partitions(visits.withColumn("bucket", F.pmod("customer_id", F.lit(buckets))), result, "bucket")
+    from reelstar.functions.time import epoch_micros
+    from reelstar.streaming.visits import VISIT_OUTPUT, VISIT_STATE, visit_updater
 
-    run_available(stream_source(spark, folder, "rental", rental_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    res = _read_result(
-        spark, result, "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals long, bucket int"
+    gap = 2 * MICROS_PER_HOUR
+    events = (
+        stream_source(spark, folder, "rental", rental_glob)
+        .select("rental_id", "customer_id", "rental_date")
+        .dropDuplicates(["rental_id"])
+        .select("customer_id", epoch_micros("rental_date").alias("t"))
+    )
+    visits = events.groupBy("customer_id").applyInPandasWithState(
+        visit_updater(gap), VISIT_OUTPUT, VISIT_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    emitted = f"{work}/emitted"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{emitted}/batch={batch_id:012d}")
+
+    run_available(visits.writeStream.outputMode("update").foreachBatch(batch), f"{work}/checkpoint")
+    if not FileSystem(spark, emitted).exists(emitted):
+        return spark.createDataFrame([], "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals long")
+    rows = spark.read.parquet(emitted)
+    latest = rows.groupBy("customer_id").agg(F.max("batch").alias("batch"))
+    cur = rows.join(latest, ["customer_id", "batch"])
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return cur.select(
+        "customer_id",
+        F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("visit_start"),
+        F.timestamp_add("MICROSECOND", F.col("last_us") + F.lit(gap), epoch).alias("visit_end"),
+        F.col("rentals").cast("bigint"),
     )
-    return res.select("customer_id", "visit_start", "visit_end", F.col("rentals").cast("bigint"))
 
 
 # ------------------------------------------------------------ current rentals upsert

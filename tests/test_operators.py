@@ -14,7 +14,6 @@ from reelstar.operators.ranking import top_k_per_group
 from reelstar.operators.store import WarehouseStore
 from reelstar.operators.upsert import upsert_dimension
 from reelstar.session import new_work_dir
-from reelstar.streaming.sessions import sessionize
 
 
 def add_month(ts: dt.datetime) -> dt.datetime:
@@ -91,29 +90,24 @@ def test_top_k_per_group_matches_sorting(spark):
         assert [got[(g, k + 1)] for k in range(5)] == [b[1] for b in best]
 
 
-def test_sessions_match_a_sequential_scan(spark):
+def test_visit_merge_matches_a_sequential_scan():
+    from reelstar.streaming.visits import merge_visits
+
     rng = random.Random(9)
-    base = dt.datetime(2024, 1, 1)
-    rows = []
-    for c in range(4):
-        t = base
-        for i in range(60):
-            t += dt.timedelta(minutes=rng.choice([5, 30, 119, 121, 300, 1500]))
-            rows.append((c * 1000 + i, c, t))
-    df = spark.createDataFrame(rows, "rental_id long, customer_id long, rental_date timestamp_ntz")
-    got = sorted((r.customer_id, r.visit_start, r.rentals) for r in sessionize(df, "customer_id", "rental_date", 2 * 3600 * 10**6).collect())
-    want = []
-    for c in range(4):
-        ts = sorted(r[2] for r in rows if r[1] == c)
-        start, n = ts[0], 1
-        for a, b in zip(ts, ts[1:]):
-            if (b - a) > dt.timedelta(hours=2):
-                want.append((c, start, n))
-                start, n = b, 1
+    gap = 120
+    for _ in range(200):
+        times = sorted(rng.sample(range(0, 3000), rng.randrange(1, 40)))
+        split = rng.randrange(0, len(times) + 1)
+        old, late = times[:split], times[split:]
+        s, l, c = merge_visits([], [], [], old, gap)
+        s, l, c = merge_visits(s, l, c, late, gap)
+        want_s, want_l, want_c = [times[0]], [times[0]], [1]
+        for a, b in zip(times, times[1:]):
+            if b - a > gap:
+                want_s.append(b); want_l.append(b); want_c.append(1)
             else:
-                n += 1
-        want.append((c, start, n))
-    assert got == sorted(want)
+                want_l[-1] = b; want_c[-1] += 1
+        assert (s, l, c) == (want_s, want_l, want_c)
 
 
 def test_casefold_label_key(spark):

@@ -81,3 +81,18 @@ def test_upsert_stream_survives_a_stop_between_bucket_swaps(spark, data_dir, tmp
     out = run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     want = current_rentals(read_source(spark, src, "rental"))
     assert rows(out) == rows(want)
+
+
+def test_visit_stream_resumes(spark, data_dir, tmp_path):
+    from reelstar.streaming.jobs import run_customer_visits
+
+    src = os.path.join(data_dir, "sf0.001")
+    staged = str(tmp_path / "arrivals")
+    split_table(src, "rental", staged, 3)
+    os.rename(f"{staged}/rental-002.parquet", f"{staged}/rental-002.parquet.later")
+    work = new_work_dir(spark, "restart-visits")
+    run_customer_visits(spark, staged, work, rental_glob="rental-*.parquet")
+    os.rename(f"{staged}/rental-002.parquet.later", f"{staged}/rental-002.parquet")
+    resumed = run_customer_visits(spark, staged, work, rental_glob="rental-*.parquet")
+    fresh = run_customer_visits(spark, src, new_work_dir(spark, "fresh-visits"))
+    assert rows(resumed) == rows(fresh)
