@@ -45,19 +45,6 @@ def max_length_rule(col: str, limit: int) -> Rule:
     return Rule(f"{col}_max_{limit}", F.char_length(F.col(col)) > limit)
 
 
-def money_range_rule(col: str, limit: str = "99999999.99") -> Rule:
-    v = F.col(col).cast("decimal(38,2)")
-    return Rule(f"{col}_money_range", (v < -F.lit(limit).cast("decimal(38,2)")) | (v > F.lit(limit).cast("decimal(38,2)")))
-
-
-def domain_violations(df: DataFrame, rules: list[Rule]) -> dict[str, int]:
-    """Rows breaking each rule, counted in one pass."""
-    if not rules:
-        return {}
-    row = df.agg(*[F.count_if(F.coalesce(r.broken, F.lit(False))).alias(r.name) for r in rules]).first()
-    return {r.name: int(row[r.name]) for r in rules}
-
-
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child values with no parent row (NULL passes), with their row counts.
 

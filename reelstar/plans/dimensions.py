@@ -96,14 +96,3 @@ def load_dimension(
         refs = [("id_localizacao", store.read("localizacao", DIMENSIONS["localizacao"][0]), "id")]
     store.publish(name, merged.select(*schema.fieldNames()), key=["id"], rules=rules, references=refs)
     return store.read(name, schema)
-
-
-def load_all_dimensions(store: WarehouseStore, src, calendar: str = "complete") -> None:
-    """Calendar and the six dimensions, location before customer and staff."""
-    load_calendar(store, src.rental, calendar)
-    load_dimension(store, "categoria", category_rows(src.category))
-    load_dimension(store, "ator", actor_rows(src.actor))
-    load_dimension(store, "filme", film_rows(src.film))
-    load_dimension(store, "localizacao", location_rows(src.city))
-    load_dimension(store, "cliente", customer_rows(src.renter, src.address, src.city))
-    load_dimension(store, "funcionario", staff_rows(src.staff, src.address, src.city))

@@ -12,13 +12,12 @@ ends with the same tables as an uninterrupted run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstar.operators.store import WarehouseStore
 from reelstar.plans import dimensions as D
 from reelstar.plans.facts import RentalBase, grain_rows
 from reelstar.plans.reports import REPORT_NEEDS, REPORTS
-from reelstar.schemas import DIMENSIONS, GRAINS
+from reelstar.schemas import DIMENSIONS, FACT_KEY_DIMENSION, GRAINS
 from reelstar.session import new_work_dir
 from reelstar.sources.clean import current_rentals, rental_measures
 from reelstar.sources.tables import Sources
@@ -33,12 +32,7 @@ DIMENSION_LOADS = {
     "dim_staff": "funcionario",
 }
 # Dimensions each grain's keys refer to.
-GRAIN_DIMENSIONS = {
-    g: sorted({{"id_tempo": "tempo", "id_localizacao": "localizacao", "id_funcionario": "funcionario",
-                "id_cliente": "cliente", "id_filme": "filme", "id_categoria": "categoria",
-                "id_ator": "ator"}[k] for k in keys})
-    for g, keys in GRAINS.items()
-}
+GRAIN_DIMENSIONS = {g: sorted({FACT_KEY_DIMENSION[k] for k in keys}) for g, keys in GRAINS.items()}
 
 
 def dimension_rows(src, name: str) -> DataFrame:
@@ -173,7 +167,3 @@ def warehouse_with(spark: SparkSession, sf_dir: str, grains=(), dims=(), label:
 def report_needs(name: str) -> tuple[str, list[str]]:
     g = REPORT_NEEDS[name]
     return g, GRAIN_DIMENSIONS[g]
-
-
-def attach_names(df: DataFrame) -> DataFrame:
-    return df.select(F.col("name"), F.col("row_count"))
