@@ -15,6 +15,7 @@ replace mode never duplicates rows.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,10 @@ from reelstar.session import FileSystem
 
 FACT_TABLE = "emprestimo"
 
+# Fact id ranges are handed out one grain at a time, so grains loaded by
+# concurrent jobs never overlap (one writer process per warehouse).
+_ID_LOCK = threading.Lock()
+
 
 class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -150,16 +155,17 @@ class WarehouseStore:
                 if k not in GRAIN_UNCHECKED_KEYS.get(grain, [])
             ]
             check_load(staged, [], [], refs, name=grain)
-            first = self._last_fact_id()
-            numbered, last = assign_surrogate_keys(staged, first)
-            numbered.select(*[f.name for f in FACT.fields]).write.parquet(numbered_dir)
+            with _ID_LOCK:
+                first = self._last_fact_id()
+                numbered, last = assign_surrogate_keys(staged, first)
+                numbered.select(*[f.name for f in FACT.fields]).write.parquet(numbered_dir)
+                seq = (self._batches(grain)[-1][0] + 1) if self._batches(grain) else 1
+                target = f"{base}/b{seq:06d}-{mode}-{first + 1}-{max(last, first)}"
+                self.fs.rename(numbered_dir, target)
         except Exception:
             self.fs.delete_own(staging)
             if self.fs.exists(numbered_dir):
                 self.fs.delete_own(numbered_dir)
             raise
         self.fs.delete_own(staging)
-        seq = (self._batches(grain)[-1][0] + 1) if self._batches(grain) else 1
-        target = f"{base}/b{seq:06d}-{mode}-{first + 1}-{max(last, first)}"
-        self.fs.rename(numbered_dir, target)
         return target

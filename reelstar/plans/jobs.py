@@ -17,7 +17,7 @@ from reelstar.operators.upsert import upsert_dimension
 from reelstar.plans import dimensions as D
 from reelstar.plans.facts import RentalBase, film_category_location, month_distinct_totals
 from reelstar.plans.reports import monthly_totals_report
-from reelstar.plans.warehouse import Warehouse, report_needs, warehouse_with
+from reelstar.plans.warehouse import Warehouse, report_needs, run_concurrently, warehouse_with
 from reelstar.schemas import DIMENSIONS, GRAINS
 from reelstar.session import new_work_dir
 from reelstar.sources.tables import Sources
@@ -137,9 +137,9 @@ def fact_loads_append_twice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the eight fact loads twice in append mode, as the source system did,
     and count the rows stored per grain."""
     wh = warehouse_with(spark, sf_dir, dims=list(DIMENSIONS), label="fact-append")
+    wh.base()
     for _ in range(2):
-        for g in GRAINS:
-            wh.load_grain(g, mode="append")
+        run_concurrently([lambda g=g: wh.load_grain(g, mode="append") for g in GRAINS])
     fact = wh.store.read_fact()
     return fact.groupBy("grain").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -203,11 +203,8 @@ def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = Warehouse(spark, sf_dir, new_work_dir(spark, "publish-reports"))
     wh.refresh()
     out = WarehouseStore(spark, wh.store.root + "/reports")
-    rows = []
-    for name in REPORTS:
-        report = wh.report(name)
-        out.publish(name, report)
-        rows.append((name, int(out.read(name).count())))
+    run_concurrently([lambda n=n: out.publish(n, wh.report(n)) for n in REPORTS])
+    rows = [(name, int(out.read(name).count())) for name in REPORTS]
     return spark.createDataFrame(rows, "name string, row_count bigint")
 
 

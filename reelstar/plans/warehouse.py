@@ -11,6 +11,8 @@ ends with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.operators.store import WarehouseStore
@@ -51,19 +53,36 @@ def dimension_rows(src, name: str) -> DataFrame:
     raise KeyError(name)
 
 
+# Dimensions in load waves: each wave's loads are independent and run as
+# concurrent Spark jobs; customer and staff refer to location, so they wait.
+DIMENSION_WAVES = [["tempo", "categoria", "ator", "filme", "localizacao"], ["cliente", "funcionario"]]
+
+
+def run_concurrently(tasks) -> None:
+    """Run small independent loads as concurrent Spark jobs; re-raise the first failure."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def load_dimensions(store: WarehouseStore, src, names, calendar: str = "complete", rental: DataFrame | None = None) -> None:
     """Load the named dimensions (and location first when a person dimension needs it)."""
     names = set(names)
     if names & {"cliente", "funcionario"}:
         names.add("localizacao")
-    order = ["tempo", "categoria", "ator", "filme", "localizacao", "cliente", "funcionario"]
-    for name in order:
-        if name not in names:
-            continue
+
+    def task(name):
         if name == "tempo":
-            D.load_calendar(store, rental if rental is not None else src.rental, calendar)
-        else:
-            D.load_dimension(store, name, dimension_rows(src, name))
+            return lambda: D.load_calendar(store, rental if rental is not None else src.rental, calendar)
+        return lambda: D.load_dimension(store, name, dimension_rows(src, name))
+
+    for wave in DIMENSION_WAVES:
+        run_concurrently(task(n) for n in wave if n in names)
 
 
 class Warehouse:
@@ -129,15 +148,29 @@ class Warehouse:
         """
         steps = [(q, "dim", t) for q, t in DIMENSION_LOADS.items()] + [(g, "fact", g) for g in GRAINS]
         fs = self.store.fs
-        for query_name, kind, target in steps:
-            if run_id and fs.exists(self._marker(run_id, query_name)):
-                continue
-            if kind == "dim":
-                self.load_dimensions([target], calendar)
-            else:
-                self.load_grain(target, mode)
-            if run_id:
-                fs.mkdirs(self._marker(run_id, query_name))
+        by_target = {t: q for q, _, t in steps}
+
+        def step(query_name, kind, target):
+            def run():
+                if kind == "dim":
+                    self.load_dimensions([target], calendar)
+                else:
+                    self.load_grain(target, mode)
+                if run_id:
+                    fs.mkdirs(self._marker(run_id, query_name))
+            return run
+
+        def pending(targets, kind):
+            return [
+                step(by_target[t], kind, t) for t in targets
+                if not (run_id and fs.exists(self._marker(run_id, by_target[t])))
+            ]
+
+        for wave in DIMENSION_WAVES:
+            run_concurrently(pending(wave, "dim"))
+        if pending(list(GRAINS), "fact"):
+            self.base()
+        run_concurrently(pending(list(GRAINS), "fact"))
         rows = []
         for query_name, kind, target in steps:
             df = self.store.read(target) if kind == "dim" else self.store.read_fact([target])
@@ -159,8 +192,9 @@ def warehouse_with(spark: SparkSession, sf_dir: str, grains=(), dims=(), label:
     for g in grains:
         needed |= set(GRAIN_DIMENSIONS[g])
     wh.load_dimensions(needed)
-    for g in grains:
-        wh.load_grain(g)
+    if len(grains) > 1:
+        wh.base()
+    run_concurrently([lambda g=g: wh.load_grain(g) for g in grains])
     return wh
 
 
