@@ -79,65 +79,79 @@ def run_monthly_totals(spark: SparkSession, folder: str, work: str, rental_glob=
     )
 
 
-# ------------------------------------------------------------ daily film rentals
-def run_daily_film_rentals(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
-    """Distinct rentals per film in calendar-day windows of rental_date."""
-    inventory = read_source(spark, folder, "inventory").select("inventory_id", "film_id")
-    state = KeyedState(spark, f"{work}/state/rentals", "day")
-    result = f"{work}/result"
+# ------------------------------------------------------------ windowed counts on keyed state
+def _run_updates(spark: SparkSession, updates: DataFrame, work: str) -> DataFrame | None:
+    """Stream ``updates`` (an update-mode aggregation) into per-batch folders.
+
+    Each batch writes only the window rows whose value changed, under its
+    batch id (a replay overwrites them); the rows from all batches are
+    returned for reading the latest value per window.
+    """
+    emitted = f"{work}/emitted"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.select("rental_id", "inventory_id", F.to_date("rental_date").alias("day")).distinct()
-        state.append(new, batch_id)
-        days = touched_keys(new, "day")
-        if not days:
-            return
-        r = state.read(days).dropDuplicates(["rental_id"])
-        out = r.join(inventory, "inventory_id").groupBy("day", "film_id").agg(F.count(F.lit(1)).alias("rentals"))
-        replace_partitions(out, result, "day")
+        df.write.mode("overwrite").parquet(f"{emitted}/batch={batch_id:012d}")
 
-    run_available(stream_source(spark, folder, "rental", rental_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    res = _read_result(spark, result, "film_id long, rentals long, day date")
-    start = F.to_timestamp_ntz(F.col("day"))
-    return res.select(
-        start.alias("window_start"), F.timestamp_add("DAY", F.lit(1), start).alias("window_end"),
-        "film_id", F.col("rentals").cast("bigint"),
+    run_available(updates.writeStream.outputMode("update").foreachBatch(batch), f"{work}/checkpoint")
+    if not FileSystem(spark, emitted).exists(emitted):
+        return None
+    return spark.read.parquet(emitted)
+
+
+def run_daily_film_rentals(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
+    """Distinct rentals per film in calendar-day windows of rental_date.
+
+    rental_id is de-duplicated in the state store, the copy's film is looked
+    up in the static inventory, and the per-day counts are kept as keyed
+    aggregation state in update mode.  No watermark is set, so a rental
+    arriving weeks late still lands in its day.
+    """
+    inventory = read_source(spark, folder, "inventory").select("inventory_id", "film_id")
+    rentals = (
+        stream_source(spark, folder, "rental", rental_glob)
+        .select("rental_id", "inventory_id", "rental_date")
+        .dropDuplicates(["rental_id"])
     )
+    counts = rentals.join(inventory, "inventory_id").groupBy(
+        F.window("rental_date", "1 day").alias("w"), "film_id"
+    ).agg(F.count(F.lit(1)).alias("rentals"))
+    rows = _run_updates(spark, counts, work)
+    if rows is None:
+        return spark.createDataFrame(
+            [], "window_start timestamp_ntz, window_end timestamp_ntz, film_id long, rentals long"
+        )
+    latest = rows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "film_id").agg(
+        F.max_by("rentals", "batch").alias("rentals")
+    )
+    return latest.select("window_start", "window_end", "film_id", F.col("rentals").cast("bigint"))
 
 
-# ------------------------------------------------------------ sliding store revenue
 def run_store_revenue_sliding(spark: SparkSession, folder: str, work: str, payment_glob=None) -> DataFrame:
     """Trailing seven-day revenue per store, one window starting each day.
 
-    The stream maintains exact per-day, per-store partials; each day feeds
-    the seven windows that cover it when the result is read.
+    payment_id is de-duplicated in the state store, the cashier's store comes
+    from the static staff table, and each payment is counted in the seven
+    daily-sliding windows that cover it, as keyed aggregation state.
     """
     staff = read_source(spark, folder, "staff").select("staff_id", "store_id").dropDuplicates(["staff_id"])
-    state = KeyedState(spark, f"{work}/state/payments", "day")
-    result = f"{work}/result"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.select("payment_id", "staff_id", "amount", "payment_date", F.to_date("payment_date").alias("day"))
-        new = new.dropDuplicates(["payment_id"])
-        state.append(new, batch_id)
-        days = touched_keys(new, "day")
-        if not days:
-            return
-        p = state.read(days).dropDuplicates(["payment_id"])
-        out = p.join(staff, "staff_id").groupBy("day", "store_id").agg(
-            F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue")
+    payments = (
+        stream_source(spark, folder, "payment", payment_glob)
+        .select("payment_id", "staff_id", "amount", "payment_date")
+        .dropDuplicates(["payment_id"])
+    )
+    sums = payments.join(staff, "staff_id").groupBy(
+        F.window("payment_date", "7 days", "1 day").alias("w"), "store_id"
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
+    rows = _run_updates(spark, sums, work)
+    if rows is None:
+        return spark.createDataFrame(
+            [], "window_start timestamp_ntz, window_end timestamp_ntz, store_id long, payments long, revenue decimal(18,2)"
         )
-        replace_partitions(out, result, "day")
-
-    run_available(stream_source(spark, folder, "payment", payment_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    daily = _read_result(spark, result, "store_id long, payments long, revenue decimal(18,2), day date")
-    fanned = daily.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    start = F.to_timestamp_ntz(F.date_sub(F.col("day"), F.col("k")))
-    return fanned.groupBy(start.alias("window_start"), "store_id").agg(
-        F.sum("payments").cast("bigint").alias("payments"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")
-    ).select(
-        "window_start", F.timestamp_add("DAY", F.lit(7), F.col("window_start")).alias("window_end"),
-        "store_id", "payments", "revenue",
+    latest = rows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "store_id").agg(
+        F.max_by("payments", "batch").alias("payments"), F.max_by("revenue", "batch").alias("revenue")
+    )
+    return latest.select(
+        "window_start", "window_end", "store_id", F.col("payments").cast("bigint"), F.col("revenue").cast("decimal(18,2)")
     )
 
 

@@ -1,6 +1,7 @@
 """Streams stopped part-way and restarted end with the batch answer."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,3 +97,19 @@ def test_visit_stream_resumes(spark, data_dir, tmp_path):
     resumed = run_customer_visits(spark, staged, work, rental_glob="rental-*.parquet")
     fresh = run_customer_visits(spark, src, new_work_dir(spark, "fresh-visits"))
     assert rows(resumed) == rows(fresh)
+
+
+def test_windowed_stream_resumes(spark, data_dir, tmp_path):
+    from reelstar.streaming.jobs import run_store_revenue_sliding
+
+    src = os.path.join(data_dir, "sf0.001")
+    staged = str(tmp_path / "arrivals")
+    split_table(src, "payment", staged, 3)
+    shutil.copy(f"{src}/staff.parquet", f"{staged}/staff.parquet")
+    os.rename(f"{staged}/payment-002.parquet", f"{staged}/payment-002.parquet.later")
+    work = new_work_dir(spark, "restart-sliding")
+    run_store_revenue_sliding(spark, staged, work, payment_glob="payment-*.parquet")
+    os.rename(f"{staged}/payment-002.parquet.later", f"{staged}/payment-002.parquet")
+    resumed = run_store_revenue_sliding(spark, staged, work, payment_glob="payment-*.parquet")
+    fresh = run_store_revenue_sliding(spark, src, new_work_dir(spark, "fresh-sliding"))
+    assert rows(resumed) == rows(fresh)
