@@ -52,10 +52,12 @@ def append_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Films upserted into a film dimension first loaded with the even film ids
-    and their titles in lower case."""
+    """All films upserted into a film dimension first loaded from the films
+    that have a copy in stock, with titles in lower case: films without a
+    copy are inserted, titles that differ are updated, the rest are kept."""
     src = _src(spark, sf_dir)
-    target = D.film_rows(src.film.where(F.col("film_id") % 2 == 0)).withColumn("nome", F.lower("nome"))
+    stocked = src.film.join(src.inventory.select("film_id"), "film_id", "left_semi")
+    target = D.film_rows(stocked).withColumn("nome", F.lower("nome"))
     return upsert(target, D.film_rows(src.film), "id", with_action=True)
 
 
