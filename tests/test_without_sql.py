@@ -130,3 +130,16 @@ def test_fact_table_holds_every_grain_once(spark, small):
     got = {r.grain: r.n for r in fact.groupBy("grain").agg(F.count("*").alias("n")).collect()}
     assert got == expected
     assert fact.select("id").distinct().count() == sum(expected.values())
+
+
+def test_namesakes_match_python_case_folding(spark, medium):
+    got = {r.name_key: (r.customers, list(r.customer_ids)) for r in jobs.customer_namesakes(spark, medium).collect()}
+    rows = duck(medium).sql(
+        "SELECT customer_id, first_name, last_name FROM renter "
+        "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_update DESC) = 1").fetchall()
+    groups = {}
+    for cid, first, last in rows:
+        key = (first or "").strip(" ").casefold() + " " + (last or "").strip(" ").casefold()
+        groups.setdefault(key, []).append(cid)
+    want = {k: (len(v), sorted(v)) for k, v in groups.items() if len(v) >= 2}
+    assert got == want
