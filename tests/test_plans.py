@@ -81,3 +81,18 @@ def test_staff_city_and_staff_id_locations_sum_alike(base, spark):
     a = FX.film_category_location(base)
     b = FX.film_category_location(base, location="staff_city", staff_dim=dim)
     assert total(a, "qty") == total(b, "qty")
+
+
+def test_rental_payment_join_needs_one_shuffle_per_side(spark, base):
+    """With broadcasts off (as for very large tables), rentals and payments are
+    each shuffled once on rental_id and the join reuses that partitioning."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(base.measures.groupBy("ano", "mes").agg(F.sum("paid"), F.sum("pairs")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3, plan
+    assert sum("rental_id" in line for line in exchanges) == 2
+    assert "SortMergeJoin" in plan
