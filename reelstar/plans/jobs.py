@@ -52,26 +52,32 @@ def dim_time_extend(spark: SparkSession, sf_dir: str, cutoff: str = "2024-06-01
 
 
 def dim_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category dimension loaded by validated upsert."""
     return _dimension_job(spark, sf_dir, "categoria")
 
 
 def dim_actor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Actor dimension labelled 'first last', loaded by validated upsert."""
     return _dimension_job(spark, sf_dir, "ator")
 
 
 def dim_film(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Film dimension labelled by title, loaded by validated upsert."""
     return _dimension_job(spark, sf_dir, "filme")
 
 
 def dim_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Location dimension, one row per city labelled 'city - country'."""
     return _dimension_job(spark, sf_dir, "localizacao")
 
 
 def dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer dimension with current name and city (location loaded first)."""
     return _dimension_job(spark, sf_dir, "cliente")
 
 
 def dim_staff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staff dimension with the city of each employee's own address."""
     return _dimension_job(spark, sf_dir, "funcionario")
 
 
@@ -82,34 +88,42 @@ def _grain_job(spark: SparkSession, sf_dir: str, grain: str) -> DataFrame:
 
 
 def fact_film_category_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rentals per film, category and month, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_film_category_month")
 
 
 def fact_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rental-payment pairs and revenue per calendar month, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_month")
 
 
 def fact_actor_category_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct rentals and revenue per actor, category and month, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_actor_category_month")
 
 
 def fact_film_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rentals per film and month through the copy, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_film_month")
 
 
 def fact_film_category_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All-time rentals per film, category and the clerk's staff id as location, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_film_category_location")
 
 
 def fact_customer_location_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rentals per customer, current city and month, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_customer_location_month")
 
 
 def fact_staff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All-time pairs and revenue per serving clerk, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_staff")
 
 
 def fact_paid_unpaid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One-row paid and unpaid totals, stored as its grain."""
     return _grain_job(spark, sf_dir, "fact_paid_unpaid")
 
 
@@ -152,34 +166,42 @@ def _report_job(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def report_film_category_month(spark, sf_dir):
+    """Report: rentals per film title, category and month."""
     return _report_job(spark, sf_dir, "report_film_category_month")
 
 
 def report_monthly_totals(spark, sf_dir):
+    """Report: rental count and revenue per month."""
     return _report_job(spark, sf_dir, "report_monthly_totals")
 
 
 def report_actor_category_month(spark, sf_dir):
+    """Report: rentals and revenue per actor, category and month."""
     return _report_job(spark, sf_dir, "report_actor_category_month")
 
 
 def report_film_month(spark, sf_dir):
+    """Report: rentals per film title and month."""
     return _report_job(spark, sf_dir, "report_film_month")
 
 
 def report_film_category_location(spark, sf_dir):
+    """Report: all-time rentals per film, category and location label."""
     return _report_job(spark, sf_dir, "report_film_category_location")
 
 
 def report_customer_location_month(spark, sf_dir):
+    """Report: rentals per customer, month and city label."""
     return _report_job(spark, sf_dir, "report_customer_location_month")
 
 
 def report_staff_productivity(spark, sf_dir):
+    """Report: all-time rentals and revenue per employee."""
     return _report_job(spark, sf_dir, "report_staff_productivity")
 
 
 def report_profit_loss(spark, sf_dir):
+    """Report: paid against unpaid rentals and value."""
     return _report_job(spark, sf_dir, "report_profit_loss")
 
 
@@ -377,24 +399,28 @@ def dim_customer_history(spark, sf_dir):
 
 # ------------------------------------------------------------ quality
 def check_primary_keys(spark, sf_dir):
+    """Duplicate or NULL keys in every keyed source table."""
     from reelstar.plans import quality as Q
 
     return Q.check_primary_keys(Sources(spark, sf_dir))
 
 
 def check_column_domains(spark, sf_dir):
+    """Rows breaking each column rule of the warehouse, zero included."""
     from reelstar.plans import quality as Q
 
     return Q.check_column_domains(Sources(spark, sf_dir))
 
 
 def check_foreign_keys(spark, sf_dir):
+    """Orphan rows and values along every source relation."""
     from reelstar.plans import quality as Q
 
     return Q.check_foreign_keys(Sources(spark, sf_dir))
 
 
 def source_profile(spark, sf_dir):
+    """Rows, NULLs and distinct values of every source column."""
     from reelstar.plans import quality as Q
 
     return Q.source_profile(Sources(spark, sf_dir))
