@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import chat, decontaminate, licenses, mixing, ngram_join, pii, quality, token_counts
+from reelstar.llm import chat, decontaminate, licenses, mixing, ngram_join, passages, pii, quality, token_counts
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80 percent of common five-word n-grams."""
     return ngram_join.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that stand elsewhere too."""
+    return passages.remove_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
