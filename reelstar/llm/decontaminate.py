@@ -14,12 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.storage import saved
+from reelstar.llm.storage import bounded, saved
 
 #: Words per fingerprint.
 GRAM = 5
-#: Up to so many benchmark rows (hashes or windows), they are broadcast; a row takes under 100 bytes.
-BROADCAST_ROWS = 100_000
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,10 +55,6 @@ def _winnowed(grams: Column, window: int) -> Column:
         held, lambda h, i: F.least(h, *(F.get(held, i + j) for j in range(1, window))))))
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _candidates(texts: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame:
     """Ids of the documents that share a fingerprint with the benchmark."""
     found = None
@@ -70,7 +64,7 @@ def _candidates(texts: DataFrame, items: DataFrame, sizes: list[int]) -> DataFra
         known = items.where(F.least(F.size("hashes"), F.lit(GRAM)) == gram).select(
             F.explode(F.array_distinct(_grams(F.col("hashes"), gram))).alias("gram")).distinct()
         kept = texts.select("id", F.explode(_winnowed(_grams(F.col("hashes"), gram), min(served) - gram + 1)).alias("gram"))
-        hits = kept.join(_bounded(saved(known, "benchmark-grams")), "gram").select("id")
+        hits = kept.join(bounded(saved(known, "benchmark-grams")), "gram").select("id")
         found = hits if found is None else found.union(hits)
     return found.distinct()
 
@@ -131,7 +125,7 @@ def decontaminate(
     runs = suspects.select("id", F.explode(parts).alias("p")).select("id", "p.size", F.explode("p.runs").alias("w"))
     hits = (
         runs.select("id", "size", "w.*")
-        .join(_bounded(saved(known, "benchmark-windows")), ["size", "one", "two"])
+        .join(bounded(saved(known, "benchmark-windows")), ["size", "one", "two"])
         .groupBy("id").agg(
             F.collect_set(F.struct("start", "size")).alias("spans"), F.collect_set("items").alias("items"))
         .select(

@@ -14,12 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.llm.storage import saved
+from reelstar.llm.storage import bounded, saved
 
 #: Slices of each source's permutation; budgets are met to within one slice.
 SLICES = 256
-#: Up to so many rows, the table of slices is broadcast; a row takes under 100 bytes.
-BROADCAST_ROWS = 100_000
 
 
 def find_exponent(
@@ -105,9 +103,7 @@ def mix_sources(
         (F.coalesce(F.sum("tokens").over(before), F.lit(0)) / total).alias("start"), (F.col("tokens") / total).alias("share"),
         (F.exp(F.log(total) * exponent) / F.lit(float(whole or 1)) * F.lit(float(budget)) / total).alias("passes"),
     )
-    table = saved(table, "mixture-table")
-    if table.count() <= BROADCAST_ROWS:
-        table = F.broadcast(table)
+    table = bounded(saved(table, "mixture-table"))
 
     kept = [c for c in docs.columns if c not in ("mix_pass", "mix_block", "mix_order")]
     packed = docs.select(

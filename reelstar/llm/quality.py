@@ -148,3 +148,16 @@ def score_quality(
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return source.mapInArrow(score, f"`{id_column}` {source.schema['id'].dataType.simpleString()}, score double")
+
+
+def drop_poor(docs: DataFrame, weights: np.ndarray, least: float = 0.3, text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores under ``least``; all columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w, bound = shared.value, np.log(least / (1 - least))
+        for batch in batches:
+            good = [float(w[at] @ x) >= bound for at, x in map(features, column_bytes(batch, text_column))]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

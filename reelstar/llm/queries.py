@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import chat, decontaminate, licenses, mixing, ngram_join, passages, pii, quality, token_counts
+from reelstar.llm import chat, decontaminate, licenses, mixing, ngram_join, passages, pii, quality, token_counts, vectors
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that stand elsewhere too."""
     return passages.remove_repeats(_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def vector_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many near copies each embedding has, and which one of a group is kept."""
+    return vectors.near_vectors(_table(spark, sf_dir, "embeddings"))
