@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def assign_surrogate_keys(stable: DataFrame, start: int, name: str = "id") -> tuple[DataFrame, int]:
-    """Number the rows of ``stable`` densely from ``start + 1``.
+PART, POSITION = "_part", "_position"
 
-    ``stable`` must have a deterministic partitioning (a scan of written files
-    or a checkpoint), because the numbering is computed in two passes:
-    first the row count of every partition (only that small list reaches the
-    driver, its length bounded by the number of partitions), then each row's
-    id as its partition's offset plus its position inside the partition.
-    No global sort or single-partition window is involved.
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """``rows`` with the task that writes each row and its place there, to be stored with them."""
+    place = F.monotonically_increasing_id()
+    return rows.withColumns({
+        PART: F.shiftright(place, 33).cast("int"), POSITION: place.bitwiseAND(F.lit((1 << 33) - 1))})
+
+
+def assign_surrogate_keys(stored: DataFrame, start: int, name: str = "id") -> tuple[DataFrame, int]:
+    """Number the rows of ``stored`` densely from ``start + 1``.
+
+    ``stored`` is a written table whose rows went through ``with_positions``.
+    Only the row count of every written part reaches the driver; a row's id is
+    its part's offset plus its stored position.  However later scans split the
+    files, ids stay the same, and no global sort is involved.
 
     Returns the numbered DataFrame and the last id used.
     """
-    spark = stable.sparkSession
-    counts = (
-        stable.groupBy(F.spark_partition_id().alias("pid")).count().orderBy("pid").collect()
-    )
     offsets, running = [], start
-    for row in counts:
-        offsets.append((int(row["pid"]), running))
-        running += int(row["count"])
+    for row in stored.groupBy(PART).count().orderBy(PART).collect():
+        offsets.append((row[PART], running))
+        running += row["count"]
     if not offsets:
-        return stable.withColumn(name, F.lit(None).cast("bigint")), start
-    off = spark.createDataFrame(offsets, "pid int, base long")
-    pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    numbered = stable.withColumn("pid", F.spark_partition_id()).withColumn("pos", pos)
-    numbered = numbered.join(F.broadcast(off), "pid").withColumn(
-        name, (F.col("base") + F.col("pos") + 1).cast("bigint")
-    )
-    return numbered.drop("pid", "pos", "base"), running
+        return stored.withColumn(name, F.lit(None).cast("bigint")).drop(PART, POSITION), start
+    base = stored.sparkSession.createDataFrame(offsets, f"{PART} int, _base long")
+    numbered = stored.join(F.broadcast(base), PART).withColumn(name, F.col("_base") + F.col(POSITION) + 1)
+    return numbered.drop(PART, POSITION, "_base"), running

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.functions.keys import assign_surrogate_keys
+from reelstar.functions.keys import assign_surrogate_keys, with_positions
 from reelstar.operators.checks import Rule, check_load
 from reelstar.schemas import FACT, FACT_KEY_DIMENSION, GRAIN_UNCHECKED_KEYS, GRAINS
 from reelstar.session import FileSystem
@@ -146,7 +146,7 @@ class WarehouseStore:
         self.fs.mkdirs(base)
         staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
         numbered_dir = f"{base}/_numbered-{uuid.uuid4().hex[:12]}"
-        full.write.parquet(staging)
+        with_positions(full).write.parquet(staging)
         try:
             staged = self.spark.read.parquet(staging)
             refs = [

@@ -352,8 +352,8 @@ def profit_loss_by_month(base: RentalBase) -> DataFrame:
         "ano", "mes",
         qty.alias("qty"),
         F.col("valor_total").cast("decimal(18,2)").alias("valor_total"),
-        unpaid.alias("qtd_emprestimos_nao_pagos"),
-        F.col("valor_nao_pago").cast("double").alias("valor_total_nao_pago"),
-        (qty - unpaid).alias("emprestimos_pagos"),
-        (F.col("valor_total").cast("double") - F.col("valor_nao_pago").cast("double")).alias("valor_pago"),
+        unpaid.alias("unpaid"),
+        F.col("valor_nao_pago").cast("double").alias("unpaid_value"),
+        (qty - unpaid).alias("paid_rentals"),
+        (F.col("valor_total").cast("double") - F.col("valor_nao_pago").cast("double")).alias("net_value"),
     )

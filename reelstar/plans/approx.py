@@ -1,8 +1,6 @@
 """Approximate and sampled answers for quick exploration.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) with an
-exact recount only for the months whose sketch says they are small; quantiles
-use Spark's mergeable percentile sketch; the sample is a hash of the key, so
+Distinct counts use one HyperLogLog sketch per month; quantiles use Spark's mergeable percentile sketch; the sample is a hash of the key, so
 it is reproducible and is taken before any shuffle.
 """
 
@@ -16,25 +14,15 @@ from reelstar.plans.facts import RentalBase
 from reelstar.sources.clean import current_rentals
 
 
-def approx_distinct_customers_per_month(rental: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct renting customers per month.
+def approx_distinct_customers_per_month(rental: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct renting customers per month, from one mergeable sketch each.
 
-    The sketch has a 1% standard error; months whose estimate is under
-    ``exact_below`` (a true count under 100 lies far below it) are recounted
-    exactly, since sketches are not exact for small sets.
+    With the default size the standard error is about 0.8%, and sets of a few
+    hundred customers are counted exactly.
     """
     m = rental.select(F.year("rental_date").alias("ano"), F.month("rental_date").alias("mes"), "customer_id")
-    est = m.groupBy("ano", "mes").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("ano", "mes")
-    exact = (
-        m.join(F.broadcast(small), ["ano", "mes"], "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .select("ano", "mes", "customer_id").distinct()
-        .groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["ano", "mes"], "left").select(
-        "ano", "mes", F.coalesce("exact", "est").cast("bigint").alias("customers")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_size))
+    return m.groupBy("ano", "mes").agg(sketch.cast("bigint").alias("customers"))
 
 
 def approx_rental_duration_quantiles(base: RentalBase, accuracy: int = 10000) -> DataFrame:

@@ -459,7 +459,7 @@ def cluster_payments_by_amount(spark, sf_dir):
     from reelstar.sources.clean import distinct_payments
 
     store = WarehouseStore(spark, new_work_dir(spark, "payments-by-amount"))
-    return M.cluster_by(store, "payment_by_amount", distinct_payments(Sources(spark, sf_dir).payment), "amount")
+    return M.cluster_by(store, "payment_by_amount", distinct_payments(Sources(spark, sf_dir).payment), "amount", "payment_id")
 
 
 def rentals_in_date_range(spark, sf_dir):

@@ -50,15 +50,16 @@ def ingest_payments(store: WarehouseStore, payment: DataFrame, rental: DataFrame
     return clean.select(*cols)
 
 
-def cluster_by(store: WarehouseStore, name: str, df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Rewrite ``df`` ordered by ``column`` across and within files.
+def cluster_by(store: WarehouseStore, name: str, df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """Rewrite ``df`` ordered by ``columns`` across and within files.
 
-    A global sort range-partitions on the column (sampling its distribution
+    A global sort range-partitions on the columns (sampling their distribution
     first) and sorts inside each partition, so every output file covers a
-    narrow, non-overlapping range of the column.
+    narrow range.  A unique last column lets rows that share the first one
+    spread over several files.
     """
-    out = df.repartitionByRange(partitions, column) if partitions else df
-    store.publish(name, out, sort_by=[column])
+    out = df.repartitionByRange(partitions, *columns) if partitions else df
+    store.publish(name, out, sort_by=[*columns])
     return store.read(name)
 
 

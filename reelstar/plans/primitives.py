@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from reelstar.functions.calendar import add_month as add_one_month
 from reelstar.functions.calendar import attach_calendar, complete_months, number_months, rental_bounds, with_month
 from reelstar.functions.keys import assign_surrogate_keys as number_rows
+from reelstar.functions.keys import with_positions
 from reelstar.functions.labels import coalesce_zero as zero_if_null
 from reelstar.functions.labels import concat_label as label
 from reelstar.functions.labels import detect_changes as changed
 from reelstar.operators.checks import primary_key_violations
 from reelstar.operators.store import WarehouseStore
 from reelstar.operators.upsert import insert_if_absent as insert_new
+from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.operators.upsert import upsert_dimension as upsert
 from reelstar.plans import dimensions as D
 from reelstar.plans.facts import RentalBase, month_totals
@@ -72,7 +74,7 @@ def assign_surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current rentals numbered densely from 1 without a global sort: row
     count, smallest and largest id, distinct ids."""
     store = WarehouseStore(spark, new_work_dir(spark, "surrogate-keys"))
-    store.publish("rental_current", current_rentals(_src(spark, sf_dir).rental))
+    store.publish("rental_current", with_positions(current_rentals(_src(spark, sf_dir).rental)))
     numbered, _ = number_rows(store.read("rental_current"), 0)
     return numbered.agg(
         F.count(F.lit(1)).alias("rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"),
@@ -200,10 +202,8 @@ def group_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def count_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of every source extract, repeats included."""
     src = _src(spark, sf_dir)
-    from functools import reduce
-
     parts = [src.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-             for t in ("rental", "payment", "inventory", "film", "renter")]
+             for t in SOURCE_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -240,9 +240,9 @@ def scalar_subquery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per store, its copies next to the chain-wide number of copies (an
     independent total computed once and placed on every row)."""
     inv = _src(spark, sf_dir).inventory
-    total = inv.agg(F.count(F.lit(1))).first()[0]
+    total = inv.agg(F.count(F.lit(1))).scalar()
     per = inv.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
-    return per.select("store_id", "copies", F.lit(total).cast("bigint").alias("all_copies"))
+    return per.select("store_id", "copies", total.alias("all_copies"))
 
 
 # ------------------------------------------------------------ scalar functions

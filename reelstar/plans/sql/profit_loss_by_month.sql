@@ -7,8 +7,8 @@ pr AS (SELECT cal.ano, cal.mes, r.rental_id, r.inventory_id, coalesce(rp.n, 0) A
 rate AS (SELECT i.inventory_id, f.rental_rate FROM inventory i JOIN film f ON f.film_id = i.film_id)
 SELECT pr.ano, pr.mes, CAST(sum(CASE WHEN pr.rental_id IS NULL THEN 0 ELSE greatest(pr.n, 1) END) AS BIGINT) AS qty,
  CAST(sum(pr.v) AS DECIMAL(18,2)) AS valor_total,
- CAST(count(*) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS BIGINT) AS qtd_emprestimos_nao_pagos,
- CAST(sum(rate.rental_rate) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS DOUBLE) AS valor_total_nao_pago,
- CAST(sum(CASE WHEN pr.rental_id IS NULL THEN 0 ELSE greatest(pr.n, 1) END) - count(*) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS BIGINT) AS emprestimos_pagos,
- CAST(sum(pr.v) AS DOUBLE) - CAST(sum(rate.rental_rate) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS DOUBLE) AS valor_pago
+ CAST(count(*) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS BIGINT) AS unpaid,
+ CAST(sum(rate.rental_rate) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS DOUBLE) AS unpaid_value,
+ CAST(sum(CASE WHEN pr.rental_id IS NULL THEN 0 ELSE greatest(pr.n, 1) END) - count(*) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS BIGINT) AS paid_rentals,
+ CAST(sum(pr.v) AS DOUBLE) - CAST(sum(rate.rental_rate) FILTER (WHERE pr.rental_id IS NOT NULL AND pr.n = 0) AS DOUBLE) AS net_value
 FROM pr LEFT JOIN rate ON rate.inventory_id = pr.inventory_id GROUP BY pr.ano, pr.mes

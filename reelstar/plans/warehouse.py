@@ -70,10 +70,12 @@ def run_concurrently(tasks) -> None:
             f.result()
 
 
-def load_dimensions(store: WarehouseStore, src, names, calendar: str = "complete", rental: DataFrame | None = None) -> None:
-    """Load the named dimensions (and location first when a person dimension needs it)."""
+def load_dimensions(
+    store: WarehouseStore, src, names, calendar: str = "complete", rental: DataFrame | None = None, needed: bool = True
+) -> None:
+    """Load the named dimensions (with ``needed``, location first when a person dimension needs it)."""
     names = set(names)
-    if names & {"cliente", "funcionario"}:
+    if needed and names & {"cliente", "funcionario"}:
         names.add("localizacao")
 
     def task(name):
@@ -95,15 +97,21 @@ class Warehouse:
         self.store = WarehouseStore(spark, root)
         self._base: RentalBase | None = None
 
-    def base(self) -> RentalBase:
-        """Cleaned rentals and measures, written once to the warehouse and reused."""
+    def base(self, run_id: str | None = None) -> RentalBase:
+        """Cleaned rentals and measures, written once by this object and reused.
+
+        Only a restart of the run that wrote them takes them over; any other
+        run cleans the extracts as they are now.
+        """
         if self._base is None and not self.materialize:
             self._base = RentalBase(self.src)
         if self._base is None:
-            if not self.store.exists("clean_rental"):
+            done = run_id and self._marker(run_id, "clean_rentals")
+            if not (done and self.store.fs.exists(done)):
                 self.store.publish("clean_rental", current_rentals(self.src.rental), key=["rental_id"])
-            if not self.store.exists("clean_rental_measures"):
                 self.store.publish("clean_rental_measures", rental_measures(self.src.rental, self.src.payment))
+                if done:
+                    self.store.fs.mkdirs(done)
             self._base = RentalBase(
                 self.src, self.store.read("clean_rental"), self.store.read("clean_rental_measures")
             )
@@ -153,7 +161,7 @@ class Warehouse:
         def step(query_name, kind, target):
             def run():
                 if kind == "dim":
-                    self.load_dimensions([target], calendar)
+                    load_dimensions(self.store, self.src, [target], calendar, needed=False)
                 else:
                     self.load_grain(target, mode)
                 if run_id:
@@ -169,7 +177,8 @@ class Warehouse:
         for wave in DIMENSION_WAVES:
             run_concurrently(pending(wave, "dim"))
         if pending(list(GRAINS), "fact"):
-            self.base()
+            self._base = None
+            self.base(run_id)
         run_concurrently(pending(list(GRAINS), "fact"))
         rows = []
         for query_name, kind, target in steps:

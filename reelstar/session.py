@@ -50,6 +50,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._Path(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory())
+
     def list_dirs(self, path: str) -> list[str]:
         """Names of the sub-folders of ``path`` (empty when it is absent)."""
         p = self._Path(path)

@@ -319,9 +319,11 @@ def run_unpaid_alerts(spark: SparkSession, folder: str, work: str, rental_glob=N
                     & (F.col("p.payment_date") <= F.col("r.due")),
                     "left_semi",
                 ) if p is not None else r.limit(0)
-                decided = r.join(cleared.select("rental_id"), "rental_id", "left_anti").withColumn(
-                    "alert", F.col("due") <= F.lit(hi)
-                )
+                # Cleared rentals are written too, so that a day's last alert can be withdrawn.
+                paid = cleared.select("rental_id", F.lit(True).alias("paid"))
+                decided = r.join(paid, "rental_id", "left").withColumn(
+                    "alert", F.col("paid").isNull() & (F.col("due") <= F.lit(hi))
+                ).drop("paid")
                 replace_partitions(decided, result, "day")
         spark.createDataFrame([(hi,)], "hi timestamp_ntz").write.mode("overwrite").parquet(progress)
 

@@ -26,13 +26,19 @@ from reelstar.session import FileSystem
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, glob: str | None = None) -> DataFrame:
-    """Read a source table's files in ``folder`` as a stream, with its declared schema."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """Read a source table in ``folder`` as a stream, with its declared schema.
+
+    A table is one file or a folder of part files.  ``glob`` names the files
+    of a table that arrives in ``folder`` itself, one micro-batch each.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if glob:
+        return reader.option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).parquet(folder)
+    path = f"{folder}/{table}.parquet"
+    if FileSystem(spark, path).is_dir(path):
+        return reader.parquet(path)
+    # A stream can't start from a single file, so its folder is read by name.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 class KeyedState:
