@@ -46,7 +46,7 @@ def _mod97(match: Column) -> Column:
     moved = F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))
     # Digits keep their value, letters count from 10.
     rest = F.aggregate(
-        F.transform(F.split(moved, "(?!^)"), lambda c: F.ascii(c)), F.lit(0),
+        F.transform(F.split(moved, "(?!^)(?!$)"), lambda c: F.ascii(c)), F.lit(0),
         lambda acc, c: F.when(c < 58, (acc * 10 + c - 48) % 97).otherwise((acc * 100 + c - 55) % 97),
     )
     return rest == 1
