@@ -186,12 +186,13 @@ def film_revenue_rank_in_category(base: RentalBase, k: int = 5) -> DataFrame:
 def customer_cohort_retention(base: RentalBase) -> DataFrame:
     """Customers by month of first rental, and how many rent again k months later."""
     r = base.src.rental.where(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull())
-    cm = r.select("customer_id", month_index(F.year("rental_date"), F.month("rental_date")).alias("mi")).distinct()
+    month = month_index(F.year("rental_date"), F.month("rental_date"))
+    cm = r.select("customer_id", month.alias("mi")).distinct()
     first = cm.groupBy("customer_id").agg(F.min("mi").alias("cohort"))
     active = cm.join(first, "customer_id").groupBy("cohort", (F.col("mi") - F.col("cohort")).alias("k")).agg(
         F.count(F.lit(1)).alias("active")
     )
-    last = cm.agg(F.max("mi")).first()[0]
+    last = r.agg(F.max(month)).first()[0]
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = sizes.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(int(last or 0)) - F.col("cohort"))))
     out = grid.join(active, ["cohort", "k"], "left")
@@ -228,9 +229,9 @@ def revenue_by_country_month(base: RentalBase) -> DataFrame:
 
 def staff_monthly_productivity(base: RentalBase) -> DataFrame:
     """Per employee and month: rentals, revenue and share of the month's rentals."""
-    per = base.measures.join(base.src.staff.select("staff_id"), "staff_id", "left_semi").groupBy(
-        "staff_id", "ano", "mes"
-    ).agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").cast("decimal(18,2)").alias("revenue"))
+    per = base.measures.groupBy("staff_id", "ano", "mes").agg(
+        F.count(F.lit(1)).alias("rentals"), F.sum("paid").cast("decimal(18,2)").alias("revenue")
+    ).join(base.src.staff.select("staff_id"), "staff_id", "left_semi")
     w = Window.partitionBy("ano", "mes")
     return per.select(
         "staff_id", "ano", "mes", "rentals", "revenue",

@@ -122,15 +122,17 @@ def month_distinct_totals(base: RentalBase, calendar: DataFrame) -> DataFrame:
 def actor_category_month(base: RentalBase, calendar: DataFrame) -> DataFrame:
     """Distinct rentals and revenue per actor, category and month.
 
-    Rentals and revenue are first summed per film and month; only then is
-    each film fanned out to its actors and categories.  Each rental belongs
-    to one film and bridge pairs are unique, so the per-film sums add up to
-    the distinct counts without a distinct aggregate.
+    Rentals and revenue are first summed per copy and month, then per film;
+    only then is each film fanned out to its actors and categories.  Each
+    rental belongs to one film and bridge pairs are unique, so the per-film
+    sums add up to the distinct counts without a distinct aggregate.
     """
-    m = base.measures.select("inventory_id", "ano", "mes", "paid")
-    per_film = m.join(base.copies_of_known_films(), "inventory_id").groupBy("film_id", "ano", "mes").agg(
+    per_copy = base.measures.groupBy("inventory_id", "ano", "mes").agg(
         F.count(F.lit(1)).alias("n"), F.sum("paid").alias("v")
     )
+    per_film = per_copy.join(base.copies_of_known_films(), "inventory_id").groupBy("film_id", "ano", "mes").agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v")
+    )
     fanned = per_film.join(base.film_actors(), "film_id").join(base.film_categories(), "film_id")
     per = fanned.groupBy("actor_id", "category_id", "ano", "mes").agg(
         F.sum("n").alias("qty"), F.sum("v").alias("valor_total")

@@ -16,6 +16,7 @@ from reelstar.functions.time import ntz
 from reelstar.plans import dimensions as D
 from reelstar.plans.facts import RentalBase, month_totals
 from reelstar.schemas import DIMENSIONS
+from reelstar.sources.clean import current_rentals
 
 
 class _Subset:
@@ -28,6 +29,23 @@ class _Subset:
         return getattr(self._src, name)
 
 
+def months_between(src, months: list[tuple[int, int]]) -> _Subset:
+    """The rentals from the first to the last of these months, and their payments.
+
+    All extracts of a rental carry the same rental_date, so the filter can
+    reach the scan before the latest extract is picked.
+    """
+    if not months:
+        return _Subset(src, src.rental.limit(0), src.payment.limit(0))
+    (first_year, first_month), (year, month) = min(months), max(months)
+    after = (year + month // 12, month % 12 + 1)
+    rental = src.rental.where(
+        (F.col("rental_date") >= ntz(f"{first_year:04d}-{first_month:02d}-01 00:00:00"))
+        & (F.col("rental_date") < ntz(f"{after[0]:04d}-{after[1]:02d}-01 00:00:00"))
+    )
+    return _Subset(src, rental, src.payment.join(rental.select("rental_id"), "rental_id", "left_semi"))
+
+
 def incremental_month_refresh(wh, cutoff: str) -> DataFrame:
     src, store = wh.src, wh.store
     c = ntz(cutoff)
@@ -39,20 +57,21 @@ def incremental_month_refresh(wh, cutoff: str) -> DataFrame:
     new_rentals = src.rental.where(F.col("last_update") >= c).select("rental_id")
     new_payments = src.payment.where(F.col("payment_date") >= c).where(F.col("rental_id").isNotNull()).select("rental_id")
     touched_ids = new_rentals.unionByName(new_payments).distinct()
-    full = RentalBase(src)
     touched = (
-        full.rentals.join(touched_ids, "rental_id", "left_semi")
+        current_rentals(src.rental.join(touched_ids, "rental_id", "left_semi"))
         .select(F.year("rental_date").alias("ano"), F.month("rental_date").alias("mes"))
-        .distinct()
+        .where("ano IS NOT NULL").distinct()
     )
     old_cal = store.read("tempo", DIMENSIONS["tempo"][0])
     cal = D.load_calendar(store, src.rental)
     added = cal.join(old_cal.select("id"), "id", "left_anti").select("ano", "mes")
-    redo = touched.unionByName(added).distinct()
+    # twelve rows a year at most
+    months = [(r.ano, r.mes) for r in touched.unionByName(added).distinct().collect()]
+    redo = src.spark.createDataFrame(months, "ano int, mes int")
     redo_ids = cal.join(F.broadcast(redo), ["ano", "mes"], "left_semi").select(F.col("id").alias("id_tempo"))
 
-    # recompute only the affected months, over the full input
-    affected_rentals = full.measures.join(F.broadcast(redo), ["ano", "mes"], "left_semi")
+    # recompute only the affected months, over all their rows
+    affected_rentals = RentalBase(months_between(src, months)).measures.join(F.broadcast(redo), ["ano", "mes"], "left_semi")
     recomputed = month_totals(RentalBase(src, measures=affected_rentals), cal).join(
         F.broadcast(redo_ids), "id_tempo", "left_semi"
     )

@@ -72,7 +72,7 @@ def rentals_in_date_range(
     Parquet scan and, on the date-clustered table, skips whole files.
     """
     r = rentals.where((F.col("rental_date") >= ntz(lo)) & (F.col("rental_date") < ntz(hi)))
-    pay = payments_per_rental(payment)
+    pay = payments_per_rental(payment.join(r.select("rental_id"), "rental_id", "left_semi"))
     j = r.select("rental_id", "rental_date").join(pay, "rental_id", "left")
     return j.groupBy(F.to_date("rental_date").alias("day")).agg(
         F.count(F.lit(1)).alias("rentals"), F.sum("paid").cast("decimal(18,2)").alias("revenue")
@@ -80,11 +80,13 @@ def rentals_in_date_range(
 
 
 def payments_in_amount_range(payments: DataFrame, lo: str = "4.99", hi: str = "9.99") -> DataFrame:
-    """Payments with amount in [lo, hi], counted and summed per month of payment."""
+    """Payments with amount in [lo, hi], counted and summed per month of payment.
+
+    ``payments`` holds each payment once, as the amount-ordered table does.
+    """
     p = payments.where(
         (F.col("amount") >= F.lit(lo).cast("decimal(5,2)")) & (F.col("amount") <= F.lit(hi).cast("decimal(5,2)"))
     )
-    p = distinct_payments(p)
     return p.groupBy(F.year("payment_date").alias("ano"), F.month("payment_date").alias("mes")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("total")
     )

@@ -62,8 +62,11 @@ def run_monthly_totals(spark: SparkSession, folder: str, work: str, rental_glob=
 
     def batch(df: DataFrame, batch_id: int) -> None:
         per = df.groupBy("mi").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
+        # One row a month: kept, so that the stateful plan runs once.
+        per = per.persist()
         state.append(per, batch_id)
         months = touched_keys(per, "mi")
+        per.unpersist()
         if not months:
             return
         out = state.read(months).groupBy("mi").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))

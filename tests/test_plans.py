@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.calendar import complete_months, number_months
 from reelstar.plans import analytics as A
 from reelstar.plans import facts as FX
+from reelstar.plans.incremental import months_between
 from reelstar.sources.tables import Sources
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -56,6 +57,22 @@ def test_scan_reads_only_needed_columns(base, calendar):
     assert "ReadSchema: struct<rental_id:bigint,rental_date:timestamp_ntz,last_update:timestamp_ntz>" in plan
 
 
+def test_month_refresh_scans_only_the_months_it_recomputes(base):
+    part = months_between(base.src, [(2025, 5), (2024, 12)])
+    plan = plan_of(FX.RentalBase(part).measures)
+    assert "GreaterThanOrEqual(rental_date,2024-12-01T00:00" in plan
+    assert "LessThan(rental_date," in plan
+    first, last = part.rental.agg(F.min("rental_date"), F.max("rental_date")).first()
+    assert (first.year, first.month, last.year, last.month) == (2024, 12, 2025, 5)
+    assert months_between(base.src, []).rental.isEmpty()
+
+
+def test_actor_grain_sums_rentals_before_it_joins_copies(base, calendar):
+    tree = FX.actor_category_month(base, calendar)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies = next(i for i, line in enumerate(tree) if "Join Inner, (inventory_id" in line)
+    assert "Aggregate [inventory_id" in "\n".join(tree[copies:])
+
+
 def total(df, col):
     return df.agg(F.sum(col)).first()[0] or 0
 

@@ -103,6 +103,22 @@ def test_recommendations_are_unseen_and_at_most_ten(spark, small):
     for r in rows:
         per.setdefault(r.customer_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per.values())
+    films = {f for f, in con.sql("SELECT film_id FROM film").fetchall()}
+    for customer, ranks in per.items():
+        assert len(ranks) == min(10, len(films - {f for c, f in seen if c == customer}))
+
+
+def test_recommendations_keep_ids_beyond_32_bits(spark, small, tmp_path):
+    from reelstar.plans.facts import RentalBase
+    from reelstar.plans.models import film_recommendations
+    from reelstar.sources.tables import Sources
+
+    src = Sources(spark, small)
+    far = RentalBase(src).rentals.withColumn("customer_id", F.col("customer_id") + (1 << 33))
+    recs = film_recommendations(RentalBase(src, rentals=far), str(tmp_path / "m"))
+    got = {r.customer_id for r in recs.select("customer_id").distinct().collect()}
+    known = RentalBase(src).copies_of_known_films()
+    assert got == {r.customer_id for r in far.join(known, "inventory_id").select("customer_id").distinct().collect()}
 
 
 def test_segments_cover_every_renting_customer(spark, small):
