@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.time import MICROS_PER_HOUR, month_index
 from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.session import FileSystem
-from reelstar.sources.clean import RENTAL_COLUMNS
+from reelstar.sources.clean import RENTAL_COLUMNS, current_rentals
 from reelstar.sources.tables import read_source
 from reelstar.streaming.state import KeyedState, replace_partitions, run_available, stream_source, touched_keys
 
@@ -162,16 +162,17 @@ def run_store_revenue_sliding(spark: SparkSession, folder: str, work: str, payme
 def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
     """Visits: runs of a customer's rentals at most two hours apart.
 
-    Rentals are de-duplicated by rental_id in the state store, then each
-    customer's visits are kept as keyed state (``applyInPandasWithState``)
-    and merged with the batch's new rentals only.  Every batch writes the
-    full visit list of the customers it touched under its batch id; the
-    result is each customer's list from the latest batch that touched it.
+    Rentals are de-duplicated by rental_id in the state store, then the
+    visits of each customer and day are kept as keyed state
+    (``applyInPandasWithState``) and merged with the batch's new rentals only.
+    Every batch writes the visits of the days it touched under its batch id;
+    the result takes each day from the latest batch that touched it and joins
+    visits that go on past midnight.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from reelstar.functions.time import epoch_micros
-    from reelstar.streaming.visits import VISIT_OUTPUT, VISIT_STATE, visit_updater
+    from reelstar.streaming.visits import VISIT_OUTPUT, VISIT_STATE, across_days, visit_updater
 
     gap = 2 * MICROS_PER_HOUR
     events = (
@@ -179,8 +180,9 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
         .select("rental_id", "customer_id", "rental_date")
         .dropDuplicates(["rental_id"])
         .select("customer_id", epoch_micros("rental_date").alias("t"))
+        .withColumn("day", F.floor(F.col("t") / (24 * MICROS_PER_HOUR)))
     )
-    visits = events.groupBy("customer_id").applyInPandasWithState(
+    visits = events.groupBy("customer_id", "day").applyInPandasWithState(
         visit_updater(gap), VISIT_OUTPUT, VISIT_STATE, "update", GroupStateTimeout.NoTimeout
     )
     emitted = f"{work}/emitted"
@@ -192,8 +194,8 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
     if not FileSystem(spark, emitted).exists(emitted):
         return spark.createDataFrame([], "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals long")
     rows = spark.read.parquet(emitted)
-    latest = rows.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-    cur = rows.join(latest, ["customer_id", "batch"])
+    latest = rows.groupBy("customer_id", "day").agg(F.max("batch").alias("batch"))
+    cur = across_days(rows.join(latest, ["customer_id", "day", "batch"]), gap)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return cur.select(
         "customer_id",
@@ -204,58 +206,42 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
 
 
 # ------------------------------------------------------------ current rentals upsert
-def run_current_rentals_upsert(spark: SparkSession, folder: str, work: str, rental_glob=None, buckets: int = 16) -> DataFrame:
-    """Upsert the change stream into the current-rentals table by rental_id.
+def _merge_changes(spark: SparkSession, changes: str, versions: str) -> str | None:
+    """Merge the stored batches that the newest version lacks into a new one; returns the newest version.
 
-    The table is split into hash buckets of rental_id, one folder each.  A
-    batch merges its rows into the buckets it touches (a row wins only when
-    its last_update is not older than the stored row's) and writes the merged
-    buckets to a staging folder; each bucket is then swapped in with two
-    renames, the old copy parked under a folder named after the batch.  If the
-    driver stops between the two renames, the replay of that batch first
-    moves any parked bucket whose live folder is missing back into place.
-    Merging the same batch twice gives the same rows, so replays are safe.
+    A version is named after the last batch it holds and counts once it is
+    complete, so a merge that was stopped is simply done again.
     """
-    target = f"{work}/current"
-    fs = FileSystem(spark, target)
-    fs.mkdirs(target)
+    fs = FileSystem(spark, versions)
+    complete = [v for v in fs.list_dirs(versions) if fs.exists(f"{versions}/{v}/_SUCCESS")]
+    newest = complete[-1] if complete else None
+    new = [b for b in fs.list_dirs(changes) if newest is None or b > newest.split("-")[0]]
+    if new:
+        parts = [f"{changes}/{b}" for b in new] + ([f"{versions}/{newest}"] if newest else [])
+        newest = f"{new[-1]}-{uuid.uuid4().hex[:8]}"
+        rows = spark.read.schema(SOURCE_SCHEMAS["rental"]).parquet(*parts)
+        current_rentals(rows).write.parquet(f"{versions}/{newest}")
+    return newest and f"{versions}/{newest}"
+
+
+def run_current_rentals_upsert(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
+    """Upsert the change stream into the current-rentals table by rental_id.
 
-    def live_buckets() -> list[str]:
-        return [d for d in fs.list_dirs(target) if d.startswith("bucket=")]
+    A batch stores only the latest row of each of its own rentals, under its
+    batch id (a replay overwrites them).  Once the stream is drained, all new
+    batches are merged with the table in one pass, in which the row with the
+    latest last_update wins.
+    """
+    changes = f"{work}/changes"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tag = f"{batch_id:012d}"
-        for earlier in [d for d in fs.list_dirs(work) if d.startswith(f"parked-{tag}-")]:
-            for name in fs.list_dirs(f"{work}/{earlier}"):
-                if not fs.exists(f"{target}/{name}"):
-                    fs.rename(f"{work}/{earlier}/{name}", f"{target}/{name}")
-        attempt = f"{tag}-{uuid.uuid4().hex[:8]}"
-        parked, staging = f"{work}/parked-{attempt}", f"{work}/staging-{attempt}"
-        new = df.select(*RENTAL_COLUMNS).withColumn("bucket", F.pmod("rental_id", F.lit(buckets)))
-        touched = touched_keys(new, "bucket")
-        if not touched:
-            return
-        rows = new
-        if live_buckets():
-            stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-            rows = stored.select(*RENTAL_COLUMNS, "bucket").unionByName(new)
-        others = [c for c in RENTAL_COLUMNS if c not in ("rental_id", "last_update")]
-        latest = rows.groupBy("rental_id", "bucket").agg(
-            *[F.max_by(c, "last_update").alias(c) for c in others], F.max("last_update").alias("last_update")
-        )
-        latest.write.partitionBy("bucket").parquet(staging)
-        fs.mkdirs(parked)
-        for name in fs.list_dirs(staging):
-            if fs.exists(f"{target}/{name}"):
-                fs.rename(f"{target}/{name}", f"{parked}/{name}")
-            fs.rename(f"{staging}/{name}", f"{target}/{name}")
-        fs.delete_own(parked)
-        fs.delete_own(staging)
+        current_rentals(df.select(*RENTAL_COLUMNS)).write.mode("overwrite").parquet(f"{changes}/{batch_id:012d}")
 
     run_available(stream_source(spark, folder, "rental", rental_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    if not live_buckets():
+    table = _merge_changes(spark, changes, f"{work}/current")
+    if table is None:
         return spark.createDataFrame([], SOURCE_SCHEMAS["rental"])
-    return spark.read.parquet(target).select(*RENTAL_COLUMNS)
+    return spark.read.parquet(table).select(*RENTAL_COLUMNS)
 
 
 # ------------------------------------------------------------ unpaid alerts

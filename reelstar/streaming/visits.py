@@ -1,11 +1,12 @@
-"""Per-customer visit state for the rental stream.
+"""Visit state for the rental stream, kept per customer and day.
 
-A customer's state is the list of their visits as (start, last event,
+A state is the list of one customer's visits on one day as (start, last event,
 rentals), in microseconds since 1970.  New rentals (already de-duplicated by
 rental_id upstream) are merged in with one sweep over the visits and the new
 events sorted by start: two neighbours join when the next one starts at most
 ``gap`` after the current one's last event, which is exactly how visits of
 the combined rentals split, so a late rental can bridge two stored visits.
+Visits that go on past midnight are joined when the result is read.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 VISIT_STATE = "starts array<long>, lasts array<long>, counts array<long>"
-VISIT_OUTPUT = "customer_id long, start_us long, last_us long, rentals long"
+VISIT_OUTPUT = "customer_id long, day long, start_us long, last_us long, rentals long"
 
 
 def merge_visits(starts, lasts, counts, events, gap: int):
@@ -43,8 +46,24 @@ def visit_updater(gap: int):
             starts, lasts, counts = (list(x) for x in state.get)
         starts, lasts, counts = merge_visits(starts, lasts, counts, events, gap)
         state.update((starts, lasts, counts))
-        yield pd.DataFrame(
-            {"customer_id": [key[0]] * len(starts), "start_us": starts, "last_us": lasts, "rentals": counts}
-        )
+        n = len(starts)
+        yield pd.DataFrame({
+            "customer_id": [key[0]] * n, "day": [key[1]] * n, "start_us": starts, "last_us": lasts, "rentals": counts})
 
     return update
+
+
+def across_days(visits: DataFrame, gap: int) -> DataFrame:
+    """Joins the visits of neighbouring days that are at most ``gap`` apart.
+
+    The window holds one customer's visits, not rentals: with gaps of two
+    hours, a dozen a day at most, however much the customer rents.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("start_us")
+    before = F.lag("last_us").over(in_order)
+    starts = F.coalesce(F.col("start_us") - before > gap, F.lit(True)).cast("int")
+    return (
+        visits.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(in_order))
+        .groupBy("customer_id", "visit")
+        .agg(F.min("start_us").alias("start_us"), F.max("last_us").alias("last_us"), F.sum("rentals").alias("rentals"))
+    )

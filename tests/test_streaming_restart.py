@@ -55,8 +55,8 @@ def test_monthly_stream_resumes(spark, data_dir, tmp_path):
     assert rows(resumed) == rows(fresh)
 
 
-def test_upsert_stream_survives_a_stop_between_bucket_swaps(spark, data_dir, tmp_path, monkeypatch):
-    from reelstar.session import FileSystem
+def test_upsert_stream_survives_a_stopped_merge(spark, data_dir, tmp_path, monkeypatch):
+    from reelstar.streaming import jobs
 
     src = os.path.join(data_dir, "sf0.001")
     staged = str(tmp_path / "arrivals")
@@ -66,19 +66,16 @@ def test_upsert_stream_survives_a_stop_between_bucket_swaps(spark, data_dir, tmp
     run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     os.rename(f"{staged}/rental-001.parquet.later", f"{staged}/rental-001.parquet")
 
-    real = FileSystem.rename
-    calls = {"n": 0}
+    def stop_half_way(spark, changes, versions):
+        # Made up: the merge stops with some rows written and the version not complete.
+        read_source(spark, src, "rental").limit(5).write.parquet(f"{versions}/000000000001-stopped")
+        os.remove(f"{versions.removeprefix('file:')}/000000000001-stopped/_SUCCESS")
+        raise OSError("stopped")
 
-    def stop_after_parking(self, a, b):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise OSError("stopped")  # a made-up stop between the two renames of a bucket swap
-        return real(self, a, b)
-
-    monkeypatch.setattr(FileSystem, "rename", stop_after_parking)
-    with pytest.raises(Exception):
-        run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
-    monkeypatch.setattr(FileSystem, "rename", real)
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "_merge_changes", stop_half_way)
+        with pytest.raises(OSError):
+            run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     out = run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     want = current_rentals(read_source(spark, src, "rental"))
     assert rows(out) == rows(want)
