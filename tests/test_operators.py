@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.functions.calendar import number_months, stepped_months
-from reelstar.functions.keys import assign_surrogate_keys
+from reelstar.functions.keys import assign_surrogate_keys, with_positions
 from reelstar.operators.checks import LoadRejected
 from reelstar.operators.ranking import top_k_per_group
 from reelstar.operators.store import WarehouseStore
@@ -64,7 +64,7 @@ def test_case_insensitive_upsert_keeps_target_name(spark):
 
 def test_surrogate_keys_are_dense_and_unique(spark):
     root = new_work_dir(spark, "keys")
-    spark.range(0, 1000, 1, 7).write.parquet(root)
+    with_positions(spark.range(0, 1000, 1, 7)).write.parquet(root)
     numbered, last = assign_surrogate_keys(spark.read.parquet(root), 41)
     ids = sorted(r.id for r in numbered.collect())
     assert ids == list(range(42, 1042)) and last == 1041
