@@ -8,8 +8,7 @@ result table read back.
 
 from __future__ import annotations
 
-import uuid
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,9 @@ from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.session import FileSystem
 from reelstar.sources.clean import RENTAL_COLUMNS, current_rentals
 from reelstar.sources.tables import read_source
-from reelstar.streaming.state import KeyedState, replace_partitions, run_available, stream_source, touched_keys
+from reelstar.streaming.alerts import run_unpaid_alerts
+from reelstar.streaming.state import KeyedState, merge_batches, replace_partitions, run_available, stream_source, touched_keys
+
 
 def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not FileSystem(spark, path).exists(path):
@@ -83,22 +84,31 @@ def run_monthly_totals(spark: SparkSession, folder: str, work: str, rental_glob=
 
 
 # ------------------------------------------------------------ windowed counts on keyed state
-def _run_updates(spark: SparkSession, updates: DataFrame, work: str) -> DataFrame | None:
-    """Stream ``updates`` (an update-mode aggregation) into per-batch folders.
-
-    Each batch writes only the window rows whose value changed, under its
-    batch id (a replay overwrites them); the rows from all batches are
-    returned for reading the latest value per window.
+def _run_updates(
+    spark: SparkSession, updates: DataFrame, work: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Stream ``updates`` (rows of an update-mode state) and return the result table.
+
+    Each batch writes only the rows whose value changed, with its batch number
+    and under it (a replay overwrites them).  Once the stream is drained, the
+    new batches are merged with the result of the last run.
     """
-    emitted = f"{work}/emitted"
+    changes = f"{work}/changes"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{emitted}/batch={batch_id:012d}")
+        df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{changes}/{batch_id:012d}")
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(batch), f"{work}/checkpoint")
-    if not FileSystem(spark, emitted).exists(emitted):
-        return None
-    return spark.read.parquet(emitted)
+    return merge_batches(spark, changes, f"{work}/result", merge)
+
+
+def _latest_values(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps, for each key, the values of its latest batch."""
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, "batch")]
+        return rows.groupBy(*keys).agg(*(F.max_by(c, "batch").alias(c) for c in values), F.max("batch").alias("batch"))
+
+    return merge
 
 
 def run_daily_film_rentals(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
@@ -117,15 +127,13 @@ def run_daily_film_rentals(spark: SparkSession, folder: str, work: str, rental_g
     )
     counts = rentals.join(inventory, "inventory_id").groupBy(
         F.window("rental_date", "1 day").alias("w"), "film_id"
-    ).agg(F.count(F.lit(1)).alias("rentals"))
-    rows = _run_updates(spark, counts, work)
-    if rows is None:
+    ).agg(F.count(F.lit(1)).alias("rentals")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "film_id", "rentals")
+    latest = _run_updates(spark, counts, work, _latest_values("window_start", "window_end", "film_id"))
+    if latest is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, film_id long, rentals long"
         )
-    latest = rows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "film_id").agg(
-        F.max_by("rentals", "batch").alias("rentals")
-    )
     return latest.select("window_start", "window_end", "film_id", F.col("rentals").cast("bigint"))
 
 
@@ -144,15 +152,13 @@ def run_store_revenue_sliding(spark: SparkSession, folder: str, work: str, payme
     )
     sums = payments.join(staff, "staff_id").groupBy(
         F.window("payment_date", "7 days", "1 day").alias("w"), "store_id"
-    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
-    rows = _run_updates(spark, sums, work)
-    if rows is None:
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "store_id", "payments", "revenue")
+    latest = _run_updates(spark, sums, work, _latest_values("window_start", "window_end", "store_id"))
+    if latest is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, store_id long, payments long, revenue decimal(18,2)"
         )
-    latest = rows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "store_id").agg(
-        F.max_by("payments", "batch").alias("payments"), F.max_by("revenue", "batch").alias("revenue")
-    )
     return latest.select(
         "window_start", "window_end", "store_id", F.col("payments").cast("bigint"), F.col("revenue").cast("decimal(18,2)")
     )
@@ -185,17 +191,15 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
     visits = events.groupBy("customer_id", "day").applyInPandasWithState(
         visit_updater(gap), VISIT_OUTPUT, VISIT_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    emitted = f"{work}/emitted"
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{emitted}/batch={batch_id:012d}")
+    def latest_days(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("customer_id", "day").agg(F.max("batch").alias("batch"))
+        return rows.join(latest, ["customer_id", "day", "batch"])
 
-    run_available(visits.writeStream.outputMode("update").foreachBatch(batch), f"{work}/checkpoint")
-    if not FileSystem(spark, emitted).exists(emitted):
+    days = _run_updates(spark, visits, work, latest_days)
+    if days is None:
         return spark.createDataFrame([], "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals long")
-    rows = spark.read.parquet(emitted)
-    latest = rows.groupBy("customer_id", "day").agg(F.max("batch").alias("batch"))
-    cur = across_days(rows.join(latest, ["customer_id", "day", "batch"]), gap)
+    cur = across_days(days, gap)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return cur.select(
         "customer_id",
@@ -206,24 +210,6 @@ def run_customer_visits(spark: SparkSession, folder: str, work: str, rental_glob
 
 
 # ------------------------------------------------------------ current rentals upsert
-def _merge_changes(spark: SparkSession, changes: str, versions: str) -> str | None:
-    """Merge the stored batches that the newest version lacks into a new one; returns the newest version.
-
-    A version is named after the last batch it holds and counts once it is
-    complete, so a merge that was stopped is simply done again.
-    """
-    fs = FileSystem(spark, versions)
-    complete = [v for v in fs.list_dirs(versions) if fs.exists(f"{versions}/{v}/_SUCCESS")]
-    newest = complete[-1] if complete else None
-    new = [b for b in fs.list_dirs(changes) if newest is None or b > newest.split("-")[0]]
-    if new:
-        parts = [f"{changes}/{b}" for b in new] + ([f"{versions}/{newest}"] if newest else [])
-        newest = f"{new[-1]}-{uuid.uuid4().hex[:8]}"
-        rows = spark.read.schema(SOURCE_SCHEMAS["rental"]).parquet(*parts)
-        current_rentals(rows).write.parquet(f"{versions}/{newest}")
-    return newest and f"{versions}/{newest}"
-
-
 def run_current_rentals_upsert(spark: SparkSession, folder: str, work: str, rental_glob=None) -> DataFrame:
     """Upsert the change stream into the current-rentals table by rental_id.
 
@@ -238,88 +224,10 @@ def run_current_rentals_upsert(spark: SparkSession, folder: str, work: str, rent
         current_rentals(df.select(*RENTAL_COLUMNS)).write.mode("overwrite").parquet(f"{changes}/{batch_id:012d}")
 
     run_available(stream_source(spark, folder, "rental", rental_glob).writeStream.foreachBatch(batch), f"{work}/checkpoint")
-    table = _merge_changes(spark, changes, f"{work}/current")
+    table = merge_batches(spark, changes, f"{work}/current", current_rentals)
     if table is None:
         return spark.createDataFrame([], SOURCE_SCHEMAS["rental"])
-    return spark.read.parquet(table).select(*RENTAL_COLUMNS)
-
-
-# ------------------------------------------------------------ unpaid alerts
-def run_unpaid_alerts(spark: SparkSession, folder: str, work: str, rental_glob=None, payment_glob=None) -> DataFrame:
-    """Alert rentals with no payment within seven days of checkout.
-
-    Both streams feed day-partitioned state.  A batch re-decides only the
-    rental days it can have changed: days of its rentals, the week before
-    each of its payments, and days whose seven-day wait ended because the
-    latest payment time moved forward.  Rentals still inside their wait are
-    pending and produce no row yet.
-    """
-    rentals = stream_source(spark, folder, "rental", rental_glob).select(
-        F.lit("r").alias("kind"), "rental_id", "customer_id", F.col("rental_date").alias("ts"),
-    )
-    payments = stream_source(spark, folder, "payment", payment_glob).select(
-        F.lit("p").alias("kind"), "rental_id", F.lit(None).cast("long").alias("customer_id"),
-        F.col("payment_date").alias("ts"),
-    )
-    rstate = KeyedState(spark, f"{work}/state/rentals", "day")
-    pstate = KeyedState(spark, f"{work}/state/payments", "day")
-    result = f"{work}/result"
-    progress = f"{work}/progress"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        new_r = df.where("kind = 'r'").select("rental_id", "customer_id", F.col("ts").alias("rental_date"),
-                                              F.to_date("ts").alias("day")).distinct()
-        new_p = df.where("kind = 'p' AND rental_id IS NOT NULL").select(
-            "rental_id", F.col("ts").alias("payment_date"), F.to_date("ts").alias("day")).distinct()
-        rstate.append(new_r, batch_id)
-        pstate.append(new_p, batch_id)
-        old_hi = None
-        if FileSystem(spark, progress).exists(progress):
-            old_hi = spark.read.parquet(progress).agg(F.max("hi")).first()[0]
-        batch_hi = df.where("kind = 'p'").agg(F.max("ts")).first()[0]
-        df.unpersist()
-        hi = max([x for x in (old_hi, batch_hi) if x is not None], default=None)
-        if hi is None:
-            return
-        days = set(touched_keys(new_r, "day"))
-        for d in touched_keys(new_p, "day"):
-            days |= {d - timedelta(days=k) for k in range(0, 8)}
-        lo_day = (old_hi - timedelta(days=8)).date() if old_hi else None
-        hi_day = (hi - timedelta(days=7)).date()
-        if lo_day is not None:
-            n = (hi_day - lo_day).days
-            days |= {lo_day + timedelta(days=k) for k in range(0, max(n, 0) + 1)}
-        elif rstate.read() is not None:
-            days |= set(touched_keys(rstate.read(), "day"))
-        if days:
-            days = sorted(days)
-            r = rstate.read(days)
-            if r is not None:
-                r = r.dropDuplicates(["rental_id"])
-                pdays = sorted({d + timedelta(days=k) for d in days for k in range(0, 9)})
-                p = pstate.read(pdays)
-                due = F.timestamp_add("DAY", F.lit(7), F.col("rental_date"))
-                r = r.withColumn("due", due)
-                cleared = r.alias("r").join(
-                    p.alias("p"),
-                    (F.col("r.rental_id") == F.col("p.rental_id"))
-                    & (F.col("p.payment_date") >= F.col("r.rental_date"))
-                    & (F.col("p.payment_date") <= F.col("r.due")),
-                    "left_semi",
-                ) if p is not None else r.limit(0)
-                # Cleared rentals are written too, so that a day's last alert can be withdrawn.
-                paid = cleared.select("rental_id", F.lit(True).alias("paid"))
-                decided = r.join(paid, "rental_id", "left").withColumn(
-                    "alert", F.col("paid").isNull() & (F.col("due") <= F.lit(hi))
-                ).drop("paid")
-                replace_partitions(decided, result, "day")
-        spark.createDataFrame([(hi,)], "hi timestamp_ntz").write.mode("overwrite").parquet(progress)
-
-    writer = rentals.unionByName(payments).writeStream.foreachBatch(batch)
-    run_available(writer, f"{work}/checkpoint")
-    res = _read_result(spark, result, "rental_id long, customer_id long, rental_date timestamp_ntz, due timestamp_ntz, alert boolean, day date")
-    return res.where("alert").select("rental_id", "customer_id", "rental_date", "due")
+    return table.select(*RENTAL_COLUMNS)
 
 
 # ------------------------------------------------------------ late-row quarantine

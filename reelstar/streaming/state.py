@@ -18,6 +18,9 @@ query restarted on the same checkpoint resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,27 @@ class KeyedState:
         return df
 
 
+def merge_batches(
+    spark: SparkSession, changes: str, versions: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Merge the stored batches that the newest version lacks into a new one, and read the newest; None before any.
+
+    ``merge`` brings the rows of batches and of the last version together.  A
+    version is named after the last batch it holds and counts once it is
+    complete, so a merge that was stopped is simply done again.  Batches and
+    versions that were merged before are not read again.
+    """
+    fs = FileSystem(spark, versions)
+    complete = [v for v in fs.list_dirs(versions) if fs.exists(f"{versions}/{v}/_SUCCESS")]
+    newest = complete[-1] if complete else None
+    new = [b for b in fs.list_dirs(changes) if newest is None or b > newest.split("-")[0]]
+    if new:
+        parts = [f"{changes}/{b}" for b in new] + ([f"{versions}/{newest}"] if newest else [])
+        newest = f"{new[-1]}-{uuid.uuid4().hex[:8]}"
+        merge(spark.read.parquet(*parts)).write.parquet(f"{versions}/{newest}")
+    return spark.read.parquet(f"{versions}/{newest}") if newest else None
+
+
 def touched_keys(rows: DataFrame, key: str) -> list:
     """Distinct key values of one micro-batch (bounded by the batch's time span)."""
     return [r[0] for r in rows.select(key).distinct().collect()]

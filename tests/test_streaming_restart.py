@@ -66,14 +66,14 @@ def test_upsert_stream_survives_a_stopped_merge(spark, data_dir, tmp_path, monke
     run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     os.rename(f"{staged}/rental-001.parquet.later", f"{staged}/rental-001.parquet")
 
-    def stop_half_way(spark, changes, versions):
+    def stop_half_way(spark, changes, versions, merge):
         # Made up: the merge stops with some rows written and the version not complete.
         read_source(spark, src, "rental").limit(5).write.parquet(f"{versions}/000000000001-stopped")
         os.remove(f"{versions.removeprefix('file:')}/000000000001-stopped/_SUCCESS")
         raise OSError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(jobs, "_merge_changes", stop_half_way)
+        patched.setattr(jobs, "merge_batches", stop_half_way)
         with pytest.raises(OSError):
             run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
     out = run_current_rentals_upsert(spark, staged, work, rental_glob="rental-*.parquet")
@@ -110,3 +110,46 @@ def test_windowed_stream_resumes(spark, data_dir, tmp_path):
     resumed = run_store_revenue_sliding(spark, staged, work, payment_glob="payment-*.parquet")
     fresh = run_store_revenue_sliding(spark, src, new_work_dir(spark, "fresh-sliding"))
     assert rows(resumed) == rows(fresh)
+
+
+def test_unpaid_alerts_do_not_depend_on_the_order_of_arrival(spark, data_dir, tmp_path):
+    from reelstar.streaming.jobs import run_unpaid_alerts
+
+    src = os.path.join(data_dir, "sf0.001")
+    fresh = rows(run_unpaid_alerts(spark, src, new_work_dir(spark, "fresh-alerts")))
+    staged = str(tmp_path / "arrivals")
+    split_table(src, "rental", staged, 3)
+    split_table(src, "payment", staged, 4)
+    # The first payments come last, long after the alerts of their rentals.
+    for t in ("rental-001", "payment-000", "payment-001"):
+        os.rename(f"{staged}/{t}.parquet", f"{staged}/{t}.parquet.later")
+    work = new_work_dir(spark, "late-alerts")
+    early = rows(run_unpaid_alerts(spark, staged, work, "rental-*.parquet", "payment-*.parquet"))
+    assert early != fresh
+    for t in ("rental-001", "payment-000", "payment-001"):
+        os.rename(f"{staged}/{t}.parquet.later", f"{staged}/{t}.parquet")
+    assert rows(run_unpaid_alerts(spark, staged, work, "rental-*.parquet", "payment-*.parquet")) == fresh
+
+    # Only rentals of the last seven days still wait.
+    state = spark.read.parquet(f"{work}/open")
+    last = state.agg({"batch": "max"}).first()[0]
+    waiting = state.where(f"batch = {last} AND state = 'waiting'")
+    clock = read_source(spark, src, "payment").agg({"payment_date": "max"}).first()[0]
+    assert all(r.due > clock for r in waiting.collect())
+
+
+def test_a_second_run_reads_only_new_batches_and_the_last_result(spark, tmp_path):
+    from reelstar.streaming.state import merge_batches
+
+    changes, versions = str(tmp_path / "changes"), str(tmp_path / "versions")
+    read = []
+
+    def merge(df):
+        read.append(sorted({f.rsplit("/", 2)[1].split("-")[0] for f in df.inputFiles()}))
+        return df
+
+    for batch in range(3):
+        spark.range(batch, batch + 1).write.parquet(f"{changes}/{batch:012d}")
+        got = merge_batches(spark, changes, versions, merge)
+    assert sorted(r.id for r in got.collect()) == [0, 1, 2]
+    assert read == [["000000000000"], ["000000000000", "000000000001"], ["000000000001", "000000000002"]]
