@@ -46,3 +46,19 @@ def test_resumed_refresh_equals_uninterrupted(spark, data_dir, monkeypatch):
     again = Warehouse(spark, folder, wh.store.root)
     again.refresh(run_id="r2")
     assert snapshot(again) == snapshot(full)
+
+
+REPORT_ORDER = {
+    "report_monthly_totals": lambda r: (r.ano, r.mes),
+    "report_actor_category_month": lambda r: (r.ator, r.ano, r.mes, -r.valor),
+    "report_film_month": lambda r: (r.filme, r.mes, r.ano),
+    "report_film_category_location": lambda r: (r.filme, r.cidade),
+}
+
+
+def test_reports_come_in_their_stated_order(spark, data_dir):
+    warehouse = Warehouse(spark, os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "ordered-reports"))
+    warehouse.refresh()
+    for name, order in REPORT_ORDER.items():
+        found = [order(r) for r in warehouse.report(name).collect()]
+        assert len(found) > 1 and found == sorted(found), name
