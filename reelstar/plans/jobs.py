@@ -573,3 +573,39 @@ def profit_loss_by_month(spark, sf_dir):
     from reelstar.plans import analytics as A
 
     return A.profit_loss_by_month(_base(spark, sf_dir))
+
+
+# ------------------------------------------------------------ stock, audits and the nightly refresh
+def copy_payback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which copies have earned back their film's replacement cost, and when."""
+    from reelstar.plans import stock
+
+    return stock.copy_payback(_base(spark, sf_dir))
+
+
+def film_stockouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When a store had no copy of a film left to rent."""
+    from reelstar.plans import stock
+
+    return stock.film_stockouts(_base(spark, sf_dir))
+
+
+def month_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each month's rentals and revenue still changed after the month had ended."""
+    from reelstar.plans import audits
+
+    return audits.month_restatements(_base(spark, sf_dir))
+
+
+def reconcile_grains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rentals each fact grain counts and leaves out, and why."""
+    from reelstar.plans import audits
+
+    return audits.reconcile_grains(_base(spark, sf_dir))
+
+
+def nightly_refresh(spark: SparkSession, sf_dir: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
+    """What a refresh of a loaded warehouse adds, changes and removes in each table."""
+    from reelstar.plans import nightly
+
+    return nightly.nightly_refresh(Warehouse(spark, sf_dir, new_work_dir(spark, "nightly")), cutoff)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from reelstar.plans.nightly import GRAIN_KEYS, changes, nightly_refresh
 from reelstar.plans.warehouse import Warehouse
 from reelstar.schemas import GRAINS
 from reelstar.session import new_work_dir
@@ -62,3 +63,32 @@ def test_reports_come_in_their_stated_order(spark, data_dir):
     for name, order in REPORT_ORDER.items():
         found = [order(r) for r in warehouse.report(name).collect()]
         assert len(found) > 1 and found == sorted(found), name
+
+
+def test_nightly_refresh_reports_what_it_changed(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    warehouse = Warehouse(spark, folder, new_work_dir(spark, "nightly"))
+    report = {r.name: r for r in nightly_refresh(warehouse, "2025-06-01 00:00:00").collect()}
+    fresh = Warehouse(spark, folder, new_work_dir(spark, "fresh"))
+    assert {n: r.rows_after for n, r in report.items()} == dict(fresh.refresh().collect())
+    for r in report.values():
+        assert r.rows_after == r.rows_before + r.inserted - r.deleted
+    assert all(r.deleted == 0 for n, r in report.items() if n.startswith("dim_"))
+    # The rentals since June 2025 add seven months and change others.
+    assert report["dim_time"].inserted == report["fact_month"].inserted > 0
+    assert report["fact_month"].updated > 0 and report["fact_paid_unpaid"].updated == 1
+    for grain in GRAINS:
+        assert sorted(map(str, warehouse.grain(grain).collect())) == sorted(map(str, fresh.grain(grain).collect())), grain
+
+    before = {g: warehouse.grain(g) for g in GRAINS}
+    warehouse.refresh()
+    for grain, rows in before.items():
+        again = changes(grain, rows, warehouse.grain(grain), GRAIN_KEYS[grain]).first()
+        assert (again.inserted, again.updated, again.deleted) == (0, 0, 0), grain
+
+
+def test_changes_between_two_states_of_a_table(spark):
+    before = spark.createDataFrame([(1, None, 5), (None, 2, 6), (3, 3, None), (4, 4, 7)], "a int, b int, v int")
+    after = spark.createDataFrame([(1, None, 5), (None, 2, None), (3, 3, 8), (5, 5, 7)], "a int, b int, v int")
+    assert tuple(changes("t", before, after, ["a", "b"]).first()) == ("t", 4, 4, 1, 2, 1)
+    assert tuple(changes("t", before.limit(0), after, ["a", "b"]).first()) == ("t", 0, 4, 4, 0, 0)
