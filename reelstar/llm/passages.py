@@ -24,7 +24,7 @@ from reelstar.llm.texts import column_bytes, mixed, window_hashes
 _ANCHOR_WORDS = 7
 #: Windows that one reference block holds on average, and that a task gathers before it deals them out.
 BLOCK_WINDOWS = 2_000_000
-_RUN = np.dtype([("anchor", "u8"), ("text", "i8"), ("start", "i4"), ("count", "i4")])
+_RUN = np.dtype([("text", "i8"), ("start", "i4"), ("count", "i4")])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,19 +74,19 @@ def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Reco
 
     starts, stops = _stretches(more, ends - sizes)
     found = np.empty(len(starts), _RUN)
-    found["anchor"], found["text"], found["start"], found["count"] = 0, texts[starts], at[starts], starts - stops
+    found["text"], found["start"], found["count"] = texts[starts], at[starts], starts - stops
     spread = mixed(found["text"].view(np.uint64) + np.uint64(1))
 
     begins = np.flatnonzero((at == 0) | np.concatenate(([True], anchors[1:] != anchors[:-1])))
     counts = np.diff(np.append(begins, len(at)))
     sent = np.add.reduceat(first.astype(np.int64), begins) > 0
-    hashes = windows[np.repeat(sent, counts)].astype(np.uint32)
+    hashes = windows[np.repeat(sent, counts)]
     begins, counts = begins[sent], counts[sent]
     runs = np.empty(len(begins), _RUN)
-    runs["anchor"], runs["text"], runs["start"], runs["count"] = anchors[begins], texts[begins], at[begins], counts
+    runs["text"], runs["start"], runs["count"] = texts[begins], at[begins], counts
 
     # An anchor is the smallest of many hashes, so blocks go by its mixed value.
-    block = np.concatenate((mixed(runs["anchor"]), spread))
+    block = np.concatenate((mixed(anchors[begins]), spread))
     block = (block >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(block), np.int64)
     runs = np.concatenate((runs, found))
     lengths = np.maximum(runs["count"], 0)
@@ -108,13 +108,13 @@ def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Reco
 def _factors(table: pa.Table) -> pa.Table:
     """Of one reference block: the stretches of windows that occur more than once."""
     runs = np.frombuffer(b"".join(table["runs"].to_pylist()), _RUN)
-    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32)
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
     known, runs = runs[runs["count"] < 0], runs[runs["count"] > 0]
     texts, firsts, counts = [known["text"]], [known["start"]], [-known["count"]]
     if len(runs):
         owner = np.repeat(np.arange(len(runs)), runs["count"])
         begins = np.cumsum(runs["count"]) - runs["count"]
-        more, _ = _repeated(mixed(runs["anchor"][owner] + (hashes.astype(np.uint64) << np.uint64(31))))
+        more, _ = _repeated(hashes)
         starts, stops = _stretches(more, begins)
         texts.append(runs["text"][owner[starts]])
         firsts.append(runs["start"][owner[starts]] + starts - begins[owner[starts]])

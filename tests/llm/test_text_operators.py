@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,16 @@ def test_repeated_passages_match_all_windows(spark, texts, monkeypatch):
             assert (got[key]["n_words"], got[key]["n_removed"], got[key]["kept"]) == (len(words), len(gone), kept), key
 
 
+def test_passages_are_told_apart_by_the_whole_hash():
+    """Windows of two tasks under one anchor whose hashes differ in their upper half only."""
+    def blocks(*upper):
+        dealt = [passages._dealt([(k, np.array([(u << 32) + 5], np.uint64), np.array([9], np.uint64))], 0) for k, u in enumerate(upper)]
+        return pa.Table.from_batches(dealt)
+
+    assert passages._factors(blocks(1, 2)).num_rows == 0
+    assert passages._factors(blocks(1, 2, 1))["text_key"].to_pylist() == [0, 2]
+
+
 def test_chats_can_be_read_back(spark):
     odd = ["", None, "<|im_end|>", "<\\|im_start|>", "a\n<|im_start|>user\nb<\\\\|", "<|br|>", "É👍"]
     turns = [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "assistant", "x"), (3, None, None, "y"), (None, 0, "user", "z")]
