@@ -24,6 +24,8 @@ from reelstar.llm.texts import column_bytes, mixed, window_hashes
 _ANCHOR_WORDS = 7
 #: Windows that one reference block holds on average, and that a task gathers before it deals them out.
 BLOCK_WINDOWS = 2_000_000
+#: To find common anchors, one text in so many is read, and every text of more than so many bytes.
+_SAMPLED, _LONG = 16, 100_000
 _RUN = np.dtype([("text", "i8"), ("start", "i4"), ("count", "i4")])
 
 
@@ -58,9 +60,12 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return more, first
 
 
-def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.RecordBatch:
+def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int, common: np.ndarray) -> pa.RecordBatch:
     """One row per reference block with the runs of windows that these texts have there.
 
+    A run is a stretch of windows with one anchor.  Under the ``common`` anchors
+    each window is a run of its own, and its own hash chooses the block.
+
     Windows repeated among these texts are decided here: their stretches are
     passed on as runs without hashes, and only the first of each kind has to
     meet the windows of other tasks.
@@ -77,7 +82,9 @@ def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Reco
     found["text"], found["start"], found["count"] = texts[starts], at[starts], starts - stops
     spread = mixed(found["text"].view(np.uint64) + np.uint64(1))
 
-    begins = np.flatnonzero((at == 0) | np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    new = (at == 0) | np.concatenate(([True], anchors[1:] != anchors[:-1]))
+    alone = np.isin(anchors[new], common)[np.cumsum(new) - 1]
+    begins = np.flatnonzero(new | alone)
     counts = np.diff(np.append(begins, len(at)))
     sent = np.add.reduceat(first.astype(np.int64), begins) > 0
     hashes = windows[np.repeat(sent, counts)]
@@ -86,7 +93,7 @@ def _dealt(held: list[tuple[int, np.ndarray, np.ndarray]], bits: int) -> pa.Reco
     runs["text"], runs["start"], runs["count"] = texts[begins], at[begins], counts
 
     # An anchor is the smallest of many hashes, so blocks go by its mixed value.
-    block = np.concatenate((mixed(anchors[begins]), spread))
+    block = np.concatenate((mixed(np.where(alone, windows, anchors)[begins]), spread))
     block = (block >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(block), np.int64)
     runs = np.concatenate((runs, found))
     lengths = np.maximum(runs["count"], 0)
@@ -124,6 +131,57 @@ def _factors(table: pa.Table) -> pa.Table:
         "count": pa.array(np.concatenate(counts).astype(np.int32))})
 
 
+def _anchors(words: list[bytes], window: int) -> np.ndarray:
+    """The anchor of each window."""
+    return _sliding_min(window_hashes(words, _ANCHOR_WORDS), window - _ANCHOR_WORDS + 1)
+
+
+def _common_anchors(source: DataFrame, window: int) -> np.ndarray:
+    """Anchors with more than an eighth of a block's windows, as a sample of the texts tells."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for weight, text in zip(batch.column("weight").to_pylist(), column_bytes(batch, "text"), strict=True):
+                words = text.split()
+                if len(words) >= window:
+                    names, times = np.unique(_anchors(words, window), return_counts=True)
+                    anchors.append(names)
+                    counts.append(times * weight)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(np.concatenate(counts))], ["anchor", "windows"])
+
+    weight = F.when(F.octet_length("text") > _LONG, 1).otherwise(_SAMPLED)
+    sample = source.select("text", weight.alias("weight")).where(F.pmod(F.xxhash64("text"), "weight") == 0)
+    counts = sample.mapInArrow(tally, "anchor long, windows long").groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    common = counts.where(F.col("windows") > BLOCK_WINDOWS // 8).select("anchor").collect()
+    return np.array([r.anchor for r in common], np.int64).view(np.uint64)
+
+
+def _reference_blocks(source: DataFrame, window: int) -> DataFrame:
+    """The windows of all texts, dealt out to blocks in which equal ones meet."""
+    # A word takes about six bytes; the number of blocks only has to be of the right order.
+    total = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
+    bits = int(total / BLOCK_WINDOWS).bit_length()
+    common = _common_anchors(source, window) if bits else np.empty(0, np.uint64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for key, text in zip(batch.column("key").to_pylist(), column_bytes(batch, "text"), strict=True):
+                words = text.split()
+                if len(words) < window:
+                    continue
+                held.append((key, window_hashes(words, window), _anchors(words, window)))
+                count += len(held[-1][1])
+                if count >= BLOCK_WINDOWS:
+                    yield _dealt(held, bits, common)
+                    held, count = [], 0
+        if held:
+            yield _dealt(held, bits, common)
+
+    return source.select("key", "text").mapInArrow(deal, "block long, runs binary, hashes binary")
+
+
 def remove_repeats(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35
 ) -> DataFrame:
@@ -142,28 +200,7 @@ def remove_repeats(
     source = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ).withColumn("key", F.xxhash64("text"))
-    # A word takes about six bytes; the number of blocks only has to be of the right order.
-    total = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
-    bits = int(total / BLOCK_WINDOWS).bit_length()
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for key, text in zip(batch.column("key").to_pylist(), column_bytes(batch, "text"), strict=True):
-                words = text.split()
-                if len(words) < window:
-                    continue
-                anchors = _sliding_min(window_hashes(words, _ANCHOR_WORDS), window - _ANCHOR_WORDS + 1)
-                held.append((key, window_hashes(words, window), anchors))
-                count += len(anchors)
-                if count >= BLOCK_WINDOWS:
-                    yield _dealt(held, bits)
-                    held, count = [], 0
-        if held:
-            yield _dealt(held, bits)
-
-    blocks = source.select("key", "text").mapInArrow(deal, "block long, runs binary, hashes binary")
-    factors = blocks.groupBy("block").applyInArrow(_factors, "text_key long, start int, count int")
+    factors = _reference_blocks(source, window).groupBy("block").applyInArrow(_factors, "text_key long, start int, count int")
     spans = saved(
         factors.groupBy("text_key").agg(F.collect_set(F.struct("start", "count")).alias("spans")), "passages")
 

@@ -169,13 +169,32 @@ def test_repeated_passages_match_all_windows(spark, texts, monkeypatch):
 def test_passages_are_told_apart_by_the_whole_hash():
     """Windows of two tasks under one anchor whose hashes differ in their upper half only."""
     def blocks(*upper):
-        dealt = [passages._dealt([(k, np.array([(u << 32) + 5], np.uint64), np.array([9], np.uint64))], 0) for k, u in enumerate(upper)]
+        dealt = [passages._dealt([(k, np.array([(u << 32) + 5], np.uint64), np.array([9], np.uint64))], 0, np.empty(0, np.uint64)) for k, u in enumerate(upper)]
         return pa.Table.from_batches(dealt)
 
     assert passages._factors(blocks(1, 2)).num_rows == 0
     assert passages._factors(blocks(1, 2, 1))["text_key"].to_pylist() == [0, 2]
 
 
+def test_a_common_phrase_does_not_fill_one_block(spark, monkeypatch):
+    """Different windows around one phrase are spread over the blocks, and equal ones still meet."""
+    monkeypatch.setattr(passages, "BLOCK_WINDOWS", 4_000)
+    rng = random.Random(8)
+    phrase, around = prose(rng, 7), [(prose(rng, 28, 10**6), prose(rng, 28, 10**6)) for _ in range(1_500)]
+    same = f"{around[0][0]} {phrase} {around[0][1]}"
+    phrased = {k: f"{a} {phrase} {b}" for k, (a, b) in enumerate(around)} | {1_500: f"other {same}"}
+    source = frame(spark, phrased).select("text", F.xxhash64("text").alias("key"))
+    # All windows hold the phrase; make it the anchor of each.
+    hashes = passages.window_hashes
+    anchor = hashes(phrase.encode().split(), 7)[0]
+    monkeypatch.setattr(
+        passages, "window_hashes", lambda words, n: np.where((h := hashes(words, n)) == anchor, np.uint64(0), h) if n == 7 else hashes(words, n))
+    sizes = passages._reference_blocks(source, 35).groupBy("block").agg((F.sum(F.octet_length("hashes")) / 8).alias("windows")).collect()
+    assert max(r.windows for r in sizes) < 8_000 < sum(r.windows for r in sizes)
+    removed = {k: r["n_removed"] for k, r in by_id(passages.remove_repeats(frame(spark, phrased))).items() if r["n_removed"]}
+    assert removed == {0: 63, 1_500: 63}
+
+
 def test_chats_can_be_read_back(spark):
     odd = ["", None, "<|im_end|>", "<\\|im_start|>", "a\n<|im_start|>user\nb<\\\\|", "<|br|>", "É👍"]
     turns = [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (2, 0, "assistant", "x"), (3, None, None, "y"), (None, 0, "user", "z")]
