@@ -24,7 +24,9 @@ class Kind:
     The patterns find the leftmost non-overlapping matches in time linear in
     the text: quantifiers never give back, and no match starts inside a run
     that has failed before.  ``score`` is what a valid span has without
-    context; spans under ``least`` are dropped.
+    context; spans under ``least`` are dropped.  With ``ahead``, a match takes
+    only the first two characters of a span and looks ahead at the rest (group 1),
+    so that one that proves invalid hides no other.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Kind:
     score: float
     least: float = 0.0
     needs: str = ""
+    ahead: bool = False
 
 
 def _digits(match: Column) -> Column:
@@ -52,6 +55,16 @@ def _mod97(match: Column) -> Column:
     return rest == 1
 
 
+#: Characters of an account number after its country code and check digits.
+_IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR",
+    23: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, codes in _IBAN_LENGTHS.items())
 _LOCAL = "[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -63,8 +76,8 @@ KINDS = (
          lambda m: F.call_function("luhn_check", _digits(m)), "card|visa|master|credit|debit", 0.8),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(10, 15), "phone|call|tel|mobile|fax", 0.7, needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         _mod97, "iban|account|bank", 0.8, 0.5),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}",
+         _mod97, "iban|account|bank", 0.8, 0.5, ahead=True),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~F.substring(m, 1, 3).isin("000", "666") & (F.substring(m, 1, 1) != "9"),
          r"\bssn\b|social security", 0.4, 0.5, needs="-"),
@@ -74,18 +87,19 @@ _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Valid spans of one kind, from the matches and the stretches between them."""
-    gaps, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    gaps, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead)))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("match"))
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc.at + F.length(pair.gap)
         end = start + F.coalesce(F.length(pair.match), F.lit(0))
+        taken = start + 2 if kind.ahead else end
         near = F.rlike(F.lower(F.right(pair.gap, F.lit(CONTEXT_CHARS))), F.lit(kind.hint))
         score = F.lit(kind.score) + F.when(near, (1 - kind.score) / 2).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         end.alias("end"), score.alias("score"))
         keep = pair.match.isNotNull() & kind.valid(pair.match) & (score >= kind.least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc.spans, F.array(span))).otherwise(acc.spans).alias("spans"))
+        return F.struct(taken.alias("at"), F.when(keep, F.concat(acc.spans, F.array(span))).otherwise(acc.spans).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
     spans = F.aggregate(pairs, start, step, lambda acc: acc.spans)

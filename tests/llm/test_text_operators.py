@@ -149,6 +149,18 @@ def test_personal_data_spans_and_masks(spark):
     assert kept[0]["text"] == "É mail [EMAIL][EMAIL], ip [IP] or 10.0.0.256.7"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published sample numbers, followed or preceded by what could belong to them."""
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"
+    found = {
+        0: f"{german} BIC: COBADEFF", 1: f"{german} EUR 50", 2: f"{german} 2024-05-01", 3: f"{german} {british} {norwegian} 7",
+        4: f"BA12 {german}", 5: "DE89 3704 0044 0532 0130 01 BIC", 6: f"{german}0"}
+    masked = {k: r["text"] for k, r in by_id(pii.mask_pii(frame(spark, found))).items()}
+    assert masked == {
+        0: "[IBAN] BIC: COBADEFF", 1: "[IBAN] EUR 50", 2: "[IBAN] 2024-05-01", 3: "[IBAN] [IBAN] [IBAN] 7",
+        4: "BA12 [IBAN]", 5: found[5], 6: found[6]}
+
+
 def test_repeated_passages_match_all_windows(spark, texts, monkeypatch):
     count = Counter()
     split = {k: SPACED.findall(t or "") for k, t in texts.items()}
