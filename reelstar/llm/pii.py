@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Code points before a span that are searched for context words.
 CONTEXT_CHARS = 40
+#: What may stand between the items of a list; context words before a list hold for all of it.
+_LIST_GAP = r"(?i)^(?:[^\p{L}\p{N}]|\b(?:and|or)\b)*+$"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ KINDS = (
          _mod97, "iban|account|bank", 0.8, 0.5, ahead=True),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~F.substring(m, 1, 3).isin("000", "666") & (F.substring(m, 1, 1) != "9"),
-         r"\bssn\b|social security", 0.4, 0.5, needs="-"),
+         r"\bssns?\b|social security", 0.4, 0.5, needs="-"),
 )
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
@@ -90,18 +92,27 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     gaps, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead)))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("match"))
 
+    def tail(part: Column) -> Column:
+        return F.right(part, F.lit(CONTEXT_CHARS))
+
     def step(acc: Column, pair: Column) -> Column:
         start = acc.at + F.length(pair.gap)
         end = start + F.coalesce(F.length(pair.match), F.lit(0))
-        taken = start + 2 if kind.ahead else end
-        near = F.rlike(F.lower(F.right(pair.gap, F.lit(CONTEXT_CHARS))), F.lit(kind.hint))
+        taken = F.left(pair.match, F.lit(2)) if kind.ahead else pair.match
+        # The text just before the span, earlier matches included.
+        before = tail(F.concat(acc.before, tail(pair.gap)))
+        listed = acc.near & (F.length(pair.gap) <= CONTEXT_CHARS) & F.rlike(pair.gap, F.lit(_LIST_GAP))
+        near = pair.match.isNotNull() & (F.rlike(F.lower(before), F.lit(kind.hint)) | listed)
         score = F.lit(kind.score) + F.when(near, (1 - kind.score) / 2).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         end.alias("end"), score.alias("score"))
         keep = pair.match.isNotNull() & kind.valid(pair.match) & (score >= kind.least)
-        return F.struct(taken.alias("at"), F.when(keep, F.concat(acc.spans, F.array(span))).otherwise(acc.spans).alias("spans"))
+        return F.struct(
+            (start + F.coalesce(F.length(taken), F.lit(0))).alias("at"),
+            F.when(pair.match.isNotNull(), tail(F.concat(before, taken))).alias("before"), near.alias("near"),
+            F.when(keep, F.concat(acc.spans, F.array(span))).otherwise(acc.spans).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), F.array().cast(_SPANS).alias("spans"))
     spans = F.aggregate(pairs, start, step, lambda acc: acc.spans)
     some = F.contains(text, F.lit(kind.needs)) if kind.needs else F.rlike(text, F.lit(kind.pattern))
     return F.when(some, spans).otherwise(F.array().cast(_SPANS))

@@ -161,6 +161,18 @@ def test_account_numbers_end_where_their_country_says(spark):
         4: "BA12 [IBAN]", 5: found[5], 6: found[6]}
 
 
+def test_context_words_hold_for_a_list(spark):
+    """Made-up numbers that count as personal data only after a heading."""
+    numbers = [f"{n}-45-6789" for n in range(123, 133)]
+    found = {
+        0: "SSN 123-45-6789, 234-56-7890", 1: f"SSNs: {', '.join(numbers[:-1])} and {numbers[-1]}", 2: ", ".join(numbers),
+        3: "ssn of A 123-45-6789, of B 234-56-7890", 4: f"ssn 123-45-6789 {'part ' * 9}234-56-7890"}
+    masked = {k: r["text"] for k, r in by_id(pii.mask_pii(frame(spark, found))).items()}
+    assert masked == {
+        0: "SSN [SSN], [SSN]", 1: f"SSNs: {'[SSN], ' * 8}[SSN] and [SSN]", 2: found[2],
+        3: "ssn of A [SSN], of B [SSN]", 4: f"ssn [SSN] {'part ' * 9}234-56-7890"}
+
+
 def test_repeated_passages_match_all_windows(spark, texts, monkeypatch):
     count = Counter()
     split = {k: SPACED.findall(t or "") for k, t in texts.items()}
