@@ -1,11 +1,11 @@
 """Repeated passages: remove long runs of words that also stand elsewhere.
 
-Texts are parsed as in relative Lempel-Ziv: each is factored into stretches
-that a reference holds too, and the reference is all texts.  It is indexed in
-blocks.  The smallest hash of a few words in every window is the window's
-anchor; windows go to the block of their anchor, where equal ones meet.  A
-factor is a maximal stretch of windows found elsewhere.  Because every window
-is looked up, also those across the ends of two greedy factors are found.
+Passages are found by a join on the hashes of all windows of words, not by
+parsing texts into greedy factors of a reference: greedy factors miss windows
+across their ends, which a second look-up would have to find, and a reference
+of all texts does not fit into one task.  The smallest hash of a few words in
+every window is the window's anchor; windows go to the block of their anchor,
+where equal ones meet.  Those of very common anchors go by their own hash.
 """
 
 from __future__ import annotations
