@@ -9,6 +9,7 @@ of its first three common reference points.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -55,31 +56,8 @@ def _linked(ids: np.ndarray, copies: np.ndarray, link: np.ndarray) -> tuple[np.n
     return ids, link @ copies[some], least
 
 
-def near_vectors(
-    vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = 0.95
-) -> DataFrame:
-    """One row per row of ``vectors``: ``n_links``, ``component_id`` and ``kept``.
-
-    ``n_links`` counts the other vectors found with a cosine of ``threshold``
-    or more, ``component_id`` is the smallest id reachable over links, and
-    ``kept`` marks the rows that have it.  No pair below the threshold is
-    linked; the index finds nearly all others (the tests ask for 90 percent).
-
-    Vectors that are null, zero, hold null or non-finite numbers, or are not
-    as long as most link with nothing.  Equal vectors are linked with each
-    other and counted, not listed.
-    """
-    source = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    usable = source.where(
-        F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0)
-        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    alone = source.select(
-        F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
-        F.lit(True).alias("kept"))
-    if length is None:
-        return alone
-    usable = usable.where(F.size("vector") == length[0])
+def _linked_kinds(usable: DataFrame, length: int, threshold: float) -> DataFrame:
+    """``n_links`` and ``component_id`` of each different vector; all have the same length."""
     kinds = saved(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     sample = kinds.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()
     references = _references(_unit(np.array([r.vector for r in sample])))
@@ -89,7 +67,7 @@ def near_vectors(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch.column("vector").flatten().to_numpy()
-            near = np.sort(np.argsort(-(_unit(flat.reshape(-1, length[0])) @ references.T), axis=1)[:, :nearest], axis=1)
+            near = np.sort(np.argsort(-(_unit(flat.reshape(-1, length)) @ references.T), axis=1)[:, :nearest], axis=1)
             codes = np.stack([near[:, c] @ (REFERENCES ** np.arange(len(c))) for c in map(list, lists)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("copies"), batch.column("vector"),
@@ -127,7 +105,7 @@ def near_vectors(
         for batch in chain(batches, [None]):  # the end closes the last list
             if batch is not None:
                 new = {c: batch.column(c).to_numpy() for c in ("list", "x", "y", "block", "id", "copies")}
-                for c, width in (("near", nearest), ("vector", length[0])):
+                for c, width in (("near", nearest), ("vector", length)):
                     new[c] = batch.column(c).flatten().to_numpy().reshape(-1, width)
                 held = {c: np.concatenate((held[c], v)) for c, v in new.items()} if held else new
             if not held:
@@ -145,9 +123,37 @@ def near_vectors(
     found = saved(grouped.mapInArrow(verify, "id long, links long, least long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    known = kinds.join(counts, "id", "left").join(groups, "id", "left").select(
+    return kinds.join(counts, "id", "left").join(groups, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
+
+
+def near_vectors(
+    vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = 0.95
+) -> DataFrame:
+    """One row per row of ``vectors``: ``n_links``, ``component_id`` and ``kept``.
+
+    ``n_links`` counts the other vectors found with a cosine of ``threshold``
+    or more, ``component_id`` is the smallest id reachable over links, and
+    ``kept`` marks the rows that have it.  No pair below the threshold is
+    linked; the index finds nearly all others (the tests ask for 90 percent).
+
+    Vectors that are null, zero, or hold null or non-finite numbers link with
+    nothing, and others only with vectors of their own length, each length
+    having its own index.  Equal vectors are linked with each other and
+    counted, not listed.
+    """
+    source = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    usable = source.where(
+        F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0)
+        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    alone = source.select(
+        F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
+        F.lit(True).alias("kept"))
+    lengths = usable.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length").collect()
+    if not lengths:
+        return alone
+    known = reduce(DataFrame.union, (_linked_kinds(usable.where(F.size("vector") == r.length), r.length, threshold) for r in lengths))
     return source.join(known, "vector", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),

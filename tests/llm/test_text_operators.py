@@ -304,3 +304,11 @@ def test_vector_links_against_all_pairs(spark, monkeypatch):
         assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(901, 906))
         assert got[900]["component_id"] == got[0]["component_id"] == 0
     assert vectors.near_vectors(df.where("vec_id > 900")).count() == 5
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-2.0, 1.0]), (14, [1.0])]
+    got = by_id(vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "vec_id")
+    assert {i: (got[i]["n_links"], got[i]["component_id"]) for i in range(10, 15)} == {
+        10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 14: (0, 14)}
+    assert [got[i]["n_links"] for i in range(5)] == [0, 0, 2, 2, 2]
