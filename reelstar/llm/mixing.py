@@ -113,8 +113,9 @@ def mix_sources(
     placed = packed.join(
         table, F.col("source").eqNullSafe(F.col("slice_source")) & (F.col("doc_slice") == F.col("slice"))
     ).withColumn("at", F.col("start") + (F.col("place") * SLICES - F.col("slice")) * F.col("share"))
-    # A budget that fits exactly must not lose a document to rounding.
+    # Rounding must not add a reading to a budget that fits exactly, nor take away a document's only one.
     readings = F.ceil(F.col("passes") - F.col("at") - 1e-9).cast("int")
+    readings = F.greatest(F.lit(1), readings) if budget_tokens is None else readings
     reading = F.explode(F.when(readings > 0, F.sequence(F.lit(0), readings - 1)).otherwise(F.array().cast("array<int>")))
     block: Column = F.floor((F.col("mix_pass") + F.col("at")) / F.col("passes") * blocks)
     return placed.select("row", "id", "at", "passes", reading.alias("mix_pass")).select(

@@ -278,6 +278,12 @@ def test_mixture_reads_all_and_repeats_within_the_limit(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixture_reads_a_document_at_the_very_end_of_its_source(spark):
+    """The hash of this id puts it into the last billionth."""
+    docs = spark.createDataFrame([(319205384, "only", "a b c")], "doc_id long, source string, text string")
+    assert [(r.mix_pass, r.mix_block) for r in mixing.mix_sources(docs).collect()] == [(0, 0)]
+
+
 def test_exponent_meets_the_target_entropy(spark):
     totals = spark.createDataFrame([(10**k,) for k in range(1, 6)], "tokens long")
     a = mixing.find_exponent(totals, target_entropy=0.8)
