@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import chat, decontaminate, licenses, mixing, ngram_join, passages, pii, quality, token_counts, vectors
+from reelstar.llm import (
+    chat, collocations, decontaminate, licenses, mixing, ngram_join, packing, passages, pii, quality, token_counts, vectors,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -92,3 +94,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many near copies each embedding has, and which one of a group is kept."""
     return vectors.near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer).drop("ids")

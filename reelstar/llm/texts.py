@@ -52,14 +52,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def span_hashes(line: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of a line of bytes, the same wherever the stretch stands."""
+    up, down = _power_tables(len(line) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[line] * up[: len(line)])))
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def _hashed(words: list[bytes], size: int) -> np.ndarray:
     joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    up, down = _power_tables(len(joined) + 1)
     ends = np.flatnonzero(joined == 32)
     starts = np.concatenate(([0], ends[:-1] + 1))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[joined] * up[: len(joined)])))
-    first = starts[: len(words) - size + 1]
-    return mixed((sums[ends[size - 1 :]] - sums[first]) * down[first])
+    return span_hashes(joined, starts[: len(words) - size + 1], ends[size - 1 :])
 
 
 def window_hashes(words: list[bytes], size: int) -> np.ndarray:
