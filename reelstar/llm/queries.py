@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.llm import (
-    chat, collocations, decontaminate, licenses, mixing, ngram_join, packing, passages, pii, quality, token_counts, vectors,
+    chat, collocations, decontaminate, licenses, mixing, ngram_join, packing, passages, pii, quality, search, token_counts,
+    vectors,
 )
 
 
@@ -105,3 +106,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer).drop("ids")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    return search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
