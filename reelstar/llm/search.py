@@ -11,7 +11,7 @@ Results are exact.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,11 +58,20 @@ def _indexed(docs: DataFrame, terms: list[bytes], id_column: str, text_column: s
     return source.mapInArrow(index, f"id {source.schema['id'].dataType.simpleString()}, n long, terms array<int>, tf array<int>")
 
 
+def _beside(items: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, np.ndarray]:
+    """For each term, the terms of all items that hold it."""
+    found = defaultdict(list)
+    for terms, _ in items:
+        for term in terms.tolist():
+            found[term].append(terms)
+    return {term: np.unique(np.concatenate(lists)) for term, lists in found.items()}
+
+
 class _Blocks:
     """A group of documents as vectors over all terms, and the blocked posting lists that were asked for."""
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+    def __init__(self, vectors: np.ndarray, beside: dict[int, np.ndarray]):
+        self.vectors, self.beside = vectors, beside
         self.most = vectors.max(axis=0)
         directions = np.random.default_rng(7).standard_normal((vectors.shape[1], _DIRECTIONS))
         places = vectors @ directions
@@ -70,7 +79,7 @@ class _Blocks:
         self.lists: dict[int, tuple[list[np.ndarray], np.ndarray]] = {}
 
     def blocks(self, term: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The documents that hold ``term``, similar ones together, and the summary of each block."""
+        """The documents that hold ``term``, similar ones together, and each block's summary over the terms beside it."""
         if term not in self.lists:
             docs = np.flatnonzero(self.vectors[:, term])
             centres = docs[:: max(_BLOCK, math.isqrt(len(docs)))]
@@ -78,7 +87,8 @@ class _Blocks:
             order = np.argsort(nearest, kind="stable")
             docs, nearest = docs[order], nearest[order]
             starts = np.flatnonzero(np.concatenate(([True], nearest[1:] != nearest[:-1])))
-            self.lists[term] = np.split(docs, starts[1:]), np.maximum.reduceat(self.vectors[docs], starts, axis=0)
+            self.lists[term] = np.split(docs, starts[1:]), np.maximum.reduceat(
+                self.vectors[np.ix_(docs, self.beside[term])], starts, axis=0)
         return self.lists[term]
 
     def best(self, terms: np.ndarray, times: np.ndarray, top: int, beat: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +102,7 @@ class _Blocks:
             if most < beat or not most:
                 break
             docs, summaries = self.blocks(int(terms[i]))
-            hopeful = np.flatnonzero(summaries[:, terms] @ times >= beat)
+            hopeful = np.flatnonzero(summaries[:, np.searchsorted(self.beside[int(terms[i])], terms)] @ times >= beat)
             if not len(hopeful):
                 continue
             new = np.setdiff1d(np.concatenate([docs[b] for b in hopeful]), rows)
@@ -119,7 +129,7 @@ def _ranked(index: DataFrame, items: list[tuple[np.ndarray, np.ndarray]], weight
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, weight, least = shared.value
-        least = least.copy()
+        least, beside = least.copy(), _beside(asked)
         for batch in gathered(batches) if asked else ():
             # In the order of ids, equal scores are ranked by row.
             batch = batch.take(pc.sort_indices(batch.column("id"), null_placement="at_end"))
@@ -130,7 +140,7 @@ def _ranked(index: DataFrame, items: list[tuple[np.ndarray, np.ndarray]], weight
             vectors = np.zeros((batch.num_rows, len(weight)))
             # Scores stay far below 2^53, where doubles are exact integers.
             vectors[row, term] = weight[term] * (1_000_000_000 * tf // (1000 * tf + 12 * length[row]))
-            blocks = _Blocks(vectors)
+            blocks = _Blocks(vectors, beside)
             found = []
             for i, (terms, times) in enumerate(asked):
                 rows, scores = blocks.best(terms, times, top, least[i])

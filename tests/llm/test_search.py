@@ -73,7 +73,8 @@ def test_blocks_that_cannot_win_are_skipped():
 
     rng = np.random.default_rng(1)
     vectors = np.where(rng.random((2000, 6)) < 0.3, rng.integers(1, 100, (2000, 6)), 0).astype(float)
-    blocks, terms, times = search._Blocks(vectors), np.arange(6), np.ones(6)
+    terms, times = np.arange(6), np.ones(6)
+    blocks = search._Blocks(vectors, search._beside([(terms, times)]))
     scores = vectors.sum(axis=1)
     best = np.lexsort((np.arange(2000), -scores))[:5]
     rows, found = blocks.best(terms, times, 5, 0)
