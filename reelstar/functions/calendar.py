@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.functions.time import ntz
+
 
 def month_series(lo: str = "lo", hi: str = "hi") -> Column:
     """Array of the first days of every month from month(lo) to month(hi)."""
@@ -86,6 +88,12 @@ def with_month(df: DataFrame, ts: str = "rental_date") -> DataFrame:
     return df.withColumn("ano", F.year(ts)).withColumn("mes", F.month(ts))
 
 
+def in_month(ts: str, year: int, month: int) -> Column:
+    """Whether a timestamp column lies in a month, as a range that file statistics can answer."""
+    start, end = (f"{m // 12:04d}-{m % 12 + 1:02d}-01 00:00:00" for m in (12 * year + month - 1, 12 * year + month))
+    return (F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(end))
+
+
 def attach_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Replace (ano, mes) by the calendar id ``id_tempo``.
 

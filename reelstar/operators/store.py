@@ -28,6 +28,8 @@ from reelstar.schemas import FACT, FACT_KEY_DIMENSION, GRAIN_UNCHECKED_KEYS, GRA
 from reelstar.session import FileSystem
 
 FACT_TABLE = "emprestimo"
+#: Side table of fact keys that are stored though their dimension lacks them.
+MISSING_KEYS_TABLE = "emprestimo_chaves_ausentes"
 
 # Fact id ranges are handed out one grain at a time, so grains loaded by
 # concurrent jobs never overlap (one writer process per warehouse).
@@ -39,6 +41,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
+        self._published: list[str] = []
 
     # ------------------------------------------------------------ tables
     def _versions(self, name: str) -> list[str]:
@@ -89,8 +92,34 @@ class WarehouseStore:
         nxt = int(versions[-1][1:]) + 1 if versions else 1
         target = f"{base}/v{nxt:06d}"
         self.fs.rename(staging, target)
+        self._published.append(target)
         return target
 
+    def drop_earlier_versions(self, name: str) -> None:
+        """Delete the earlier versions of a table that this object published itself."""
+        for version in self._versions(name)[:-1]:
+            path = f"{self.root}/{name}/{version}"
+            if path in self._published:
+                self.fs.delete_own(path)
+
+    def _list_missing_keys(self, grain: str, staged: DataFrame) -> None:
+        """Publish the keys that a grain stores though their dimension lacks them."""
+        found = None
+        for key in GRAIN_UNCHECKED_KEYS.get(grain, []):
+            known = self.read(FACT_KEY_DIMENSION[key]).select(F.col("id").alias("missing_id"))
+            missing = staged.select(F.col(key).alias("missing_id")).where("missing_id is not null").distinct().join(
+                known, "missing_id", "left_anti").select(F.lit(grain).alias("grain"), F.lit(key).alias("key"), "missing_id")
+            found = missing if found is None else found.union(missing)
+        if found is not None:
+            self.publish(f"{MISSING_KEYS_TABLE}/{grain}", found)
+
+    def missing_keys(self) -> DataFrame:
+        """Stored keys without a row in their dimension: ``grain``, ``key``, ``missing_id``."""
+        out = self.spark.createDataFrame([], "grain string, key string, missing_id long")
+        for grain in GRAIN_UNCHECKED_KEYS:
+            out = out.union(self.read(f"{MISSING_KEYS_TABLE}/{grain}", out.schema))
+        return out
+
     # ------------------------------------------------------------ fact grains
     def _batches(self, grain: str) -> list[tuple[int, str, int, int, str]]:
         out = []
@@ -130,8 +159,9 @@ class WarehouseStore:
 
         ``rows`` has the grain's key columns and measures (``qty`` maps to
         ``quantidade_emprestimos``).  Every non-NULL key must exist in its
-        dimension (except the keys in ``GRAIN_UNCHECKED_KEYS``).  ``mode='replace'`` swaps the grain; ``'append'`` adds a
-        batch, as the source system's loads did.
+        dimension; those in ``GRAIN_UNCHECKED_KEYS`` are stored all the same
+        and listed by ``missing_keys``.  ``mode='replace'`` swaps the grain;
+        ``'append'`` adds a batch, as the source system's loads did.
         """
         if mode not in ("replace", "append"):
             raise ValueError(mode)
@@ -162,6 +192,7 @@ class WarehouseStore:
                 seq = (self._batches(grain)[-1][0] + 1) if self._batches(grain) else 1
                 target = f"{base}/b{seq:06d}-{mode}-{first + 1}-{max(last, first)}"
                 self.fs.rename(numbered_dir, target)
+            self._list_missing_keys(grain, self.spark.read.schema(FACT).parquet(*self._live_paths(grain)))
         except Exception:
             self.fs.delete_own(staging)
             if self.fs.exists(numbered_dir):

@@ -609,3 +609,50 @@ def nightly_refresh(spark: SparkSession, sf_dir: str, cutoff: str = "2025-06-01
     from reelstar.plans import nightly
 
     return nightly.nightly_refresh(Warehouse(spark, sf_dir, new_work_dir(spark, "nightly")), cutoff)
+
+
+# ------------------------------------------------------------ customers over time, ages and the legacy table
+def rentals_customer_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each rental with the name and city that its customer had then."""
+    from reelstar.plans import customers
+
+    return customers.rentals_customer_as_of(_base(spark, sf_dir))
+
+
+def films_rented_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sets of films that at least twenty customers have all rented."""
+    from reelstar.plans import customers
+
+    return customers.films_rented_together(_base(spark, sf_dir))
+
+
+def erase_former_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer and address rows once those who have left are erased from every table."""
+    from reelstar.plans import customers
+
+    src, store = Sources(spark, sf_dir), WarehouseStore(spark, new_work_dir(spark, "erasure"))
+    customers.load_customers(store, src)
+    return customers.erase_former_customers(store, src)
+
+
+def return_time_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely a rental is still out after each number of days, per category."""
+    from reelstar.plans import ages
+
+    return ages.return_time_curves(_base(spark, sf_dir))
+
+
+def unpaid_rentals_aging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unpaid rentals at each month's end, by age."""
+    from reelstar.plans import ages
+
+    return ages.unpaid_rentals_aging(_base(spark, sf_dir))
+
+
+def migrate_legacy_fact(spark: SparkSession, sf_dir: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
+    """The fact grains taken over from a legacy table that was loaded twice."""
+    from reelstar.plans import legacy
+
+    warehouse = Warehouse(spark, sf_dir, new_work_dir(spark, "legacy"))
+    legacy.build_legacy_table(warehouse, cutoff)
+    return legacy.migrate_legacy_fact(warehouse)

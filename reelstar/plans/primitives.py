@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.calendar import add_month as add_one_month
-from reelstar.functions.calendar import attach_calendar, complete_months, number_months, rental_bounds, with_month
+from reelstar.functions.calendar import attach_calendar, complete_months, in_month, number_months, rental_bounds, with_month
 from reelstar.functions.keys import assign_surrogate_keys as number_rows
 from reelstar.functions.keys import with_positions
 from reelstar.functions.labels import coalesce_zero as zero_if_null
@@ -124,9 +124,8 @@ def filter_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_equal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rental rows of one year and month, matched on both parts."""
-    r = with_month(_src(spark, sf_dir).rental)
-    return r.where((F.col("ano") == 2025) & (F.col("mes") == 3)).drop("ano", "mes")
+    """Rental rows of one year and month."""
+    return _src(spark, sf_dir).rental.where(in_month("rental_date", 2025, 3))
 
 
 def select_grain(spark: SparkSession, sf_dir: str) -> DataFrame:

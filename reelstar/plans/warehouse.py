@@ -97,6 +97,10 @@ class Warehouse:
         self.store = WarehouseStore(spark, root)
         self._base: RentalBase | None = None
 
+    def read_from(self, src) -> None:
+        """Take source tables from ``src`` from now on; rentals are cleaned anew."""
+        self.src, self._base = src, None
+
     def base(self, run_id: str | None = None) -> RentalBase:
         """Cleaned rentals and measures, written once by this object and reused.
 
