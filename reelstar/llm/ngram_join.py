@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def _summaries(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(summarise, f"id {texts.schema['id'].dataType.simpleString()}, n long, key long")
 
 
-def _dealt(sets: list[tuple[int, np.ndarray]], bits: int) -> pa.RecordBatch:
-    """One row per fragment with the n-grams that these sets have there."""
+def _dealt(sets: list[tuple[int, np.ndarray]], bits: int, sender: int) -> pa.RecordBatch:
+    """One row per fragment with the n-grams that these sets have there; ``sender`` names the batch of sets."""
     grams = np.concatenate([g for _, g in sets])
     sizes = np.array([len(g) for _, g in sets])
     fragment = (grams >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
@@ -73,20 +75,25 @@ def _dealt(sets: list[tuple[int, np.ndarray]], bits: int) -> pa.RecordBatch:
     head_cuts = np.append(np.searchsorted(starts, first), len(starts))
     cuts = np.append(first, len(grams))
     return pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.int64()),
+        [pa.array(names, pa.int64()), pa.array([sender] * len(names), pa.int64()),
          pa.array([heads[a:b].tobytes() for a, b in zip(head_cuts[:-1], head_cuts[1:], strict=True)], pa.binary()),
          pa.array([grams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
-        ["fragment", "heads", "grams"])
+        ["fragment", "sender", "heads", "grams"])
 
 
 def _shared_grams(table: pa.Table) -> pa.Table:
-    """Of one fragment: for each text its n-grams that other texts have too, and in how many texts each occurs."""
-    heads = np.frombuffer(b"".join(table["heads"].to_pylist()), _HEAD)
+    """Of one fragment: the n-grams that several texts have, and in how many texts each occurs, one row per sender.
+
+    A text that several senders have counts once, for the first of them.
+    """
+    table = table.sort_by("sender")
+    sent = [np.frombuffer(h, _HEAD) for h in table["heads"].to_pylist()]
+    heads, sender = np.concatenate(sent), np.repeat(table["sender"].to_numpy(), [len(h) for h in sent])
     grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64)
     once = np.zeros(len(heads), bool)
     once[np.unique(heads["text"], return_index=True)[1]] = True
     grams = grams[np.repeat(once, heads["count"])]
-    heads = heads[once]
+    heads, sender = heads[once], sender[once]
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
     starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
@@ -94,22 +101,30 @@ def _shared_grams(table: pa.Table) -> pa.Table:
     texts[order] = np.repeat(np.diff(np.append(starts, len(grams))), np.diff(np.append(starts, len(grams))))
     shared = texts > 1
     counts = np.add.reduceat(shared.astype(np.int64), np.cumsum(heads["count"]) - heads["count"])
-    heads, counts = heads[counts > 0], counts[counts > 0]
-    ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    heads["count"] = counts
+    heads, sender, grams, texts = heads[counts > 0], sender[counts > 0], grams[shared], texts[shared]
+    names, first = np.unique(sender, return_index=True)
+    cuts = np.append(first, len(heads))
+    ends = np.concatenate(([0], np.cumsum(heads["count"])))[cuts]
     return pa.table({
-        "text": pa.array(heads["text"]), "n": pa.array(heads["n"].astype(np.int64)), "shared": pa.array(counts),
-        "grams": pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[shared].view(np.int64))),
-        "texts": pa.ListArray.from_arrays(pa.array(ends), pa.array(texts[shared])),
+        "sender": pa.array(names, pa.int64()),
+        "heads": pa.array([heads[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary()),
+        "grams": pa.array([grams[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
+        "texts": pa.array([texts[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
     })
 
 
 def _rare_first(texts: DataFrame, size: int, total: int, numerator: int, denominator: int) -> DataFrame:
-    """Each different text that may be similar to another: its shared n-grams, the rarest first."""
+    """Each different text that may be similar to another: its shared n-grams, the rarest first.
+
+    Senders get back what the fragments counted, so a text's n-grams meet again
+    in a task that holds no more than one sender's texts.
+    """
     bits = max(0, int(total / FRAGMENT_GRAMS).bit_length())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
-        count = 0
+        count, sender = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for text in column_bytes(batch, "text"):
                 grams = _grams(text, size)
@@ -118,29 +133,29 @@ def _rare_first(texts: DataFrame, size: int, total: int, numerator: int, denomin
                     held[key] = grams
                     count += len(grams)
                 if count >= _BATCH_GRAMS:
-                    yield _dealt([*held.items()], bits)
-                    held, count = {}, 0
+                    yield _dealt([*held.items()], bits, sender)
+                    held, count, sender = {}, 0, sender + 1
         if held:
-            yield _dealt([*held.items()], bits)
-
-    fragments = texts.select("text").mapInArrow(deal, "fragment long, heads binary, grams binary")
-    shared = fragments.groupBy("fragment").applyInArrow(
-        _shared_grams, "text long, n long, shared long, grams array<long>, texts array<int>")
-    grouped = shared.groupBy("text").agg(
-        F.first("n").alias("n"), F.sum("shared").alias("shared"),
-        F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("texts")).alias("texts"))
-
-    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for grams, texts in zip(batch.column("grams"), batch.column("texts"), strict=True):
-                g, t = grams.values.to_numpy(), texts.values.to_numpy()
-                rows.append(g[np.lexsort((g, t))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("text"), batch.column("n"), pa.array(rows, pa.list_(pa.int64()))], ["text", "n", "grams"])
-
-    enough = grouped.where(F.col("shared") * denominator >= F.col("n") * numerator)
-    return enough.mapInArrow(ranked, "text long, n long, grams array<long>")
+            yield _dealt([*held.items()], bits, sender)
+
+    def gathered(table: pa.Table) -> pa.Table:
+        heads = np.frombuffer(b"".join(table["heads"].to_pylist()), _HEAD)
+        grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.int64)
+        texts = np.frombuffer(b"".join(table["texts"].to_pylist()), np.int32)
+        names, first, place = np.unique(heads["text"], return_index=True, return_inverse=True)
+        counts = np.bincount(place, heads["count"]).astype(np.int64)
+        place = np.repeat(place, heads["count"])
+        grams = grams[np.lexsort((grams, texts, place))]
+        n = heads["n"][first].astype(np.int64)
+        enough = counts * denominator >= n * numerator
+        ends = np.concatenate(([0], np.cumsum(counts[enough]))).astype(np.int32)
+        return pa.table({
+            "text": pa.array(names[enough]), "n": pa.array(n[enough]),
+            "grams": pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[np.repeat(enough, counts)]))})
+
+    fragments = texts.select("text").mapInArrow(deal, "fragment long, sender long, heads binary, grams binary")
+    shared = fragments.groupBy("fragment").applyInArrow(_shared_grams, "sender long, heads binary, grams binary, texts binary")
+    return shared.groupBy("sender").applyInArrow(gathered, "text long, n long, grams array<long>")
 
 
 def _part(number: int) -> Column:
