@@ -9,11 +9,10 @@ shared run.  Documents with a hit are then compared window by window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.llm.expressions import let
 from reelstar.llm.storage import bounded, saved
 
 #: Words per fingerprint.
@@ -23,11 +22,6 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` reads it for each element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, with A-Z in lower case."""
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(_WORD), F.lit(0))
@@ -44,14 +38,14 @@ def _grams(hashes: Column, size: int) -> Column:
         rows = F.transform(held, lambda h, i: F.xxhash64(h, *(F.get(held, i + j) for j in range(1, size))))
         return F.slice(rows, 1, F.greatest(F.lit(0), F.size(held) - (size - 1)))
 
-    return _let(hashes, runs)
+    return let(hashes, runs)
 
 
 def _winnowed(grams: Column, window: int) -> Column:
     """The smallest of every ``window`` consecutive hashes."""
     if window == 1:
         return F.array_distinct(grams)
-    return F.array_distinct(_let(grams, lambda held: F.transform(
+    return F.array_distinct(let(grams, lambda held: F.transform(
         held, lambda h, i: F.least(h, *(F.get(held, i + j) for j in range(1, window))))))
 
 
@@ -112,7 +106,7 @@ def decontaminate(
                 i.alias("start")))
             return F.slice(found, 1, F.greatest(F.lit(0), F.size(held) - (size - 1)))
 
-        return _let(text_words, runs)
+        return let(text_words, runs)
 
     def whole(held: Column) -> Column:
         return F.least(F.size(held), F.lit(window))

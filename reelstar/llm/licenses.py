@@ -46,22 +46,37 @@ PERMITTED = frozenset({
 _TAG_LINE = re.compile(rb"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.I)
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
+#: License identifiers with neither a digit nor a hyphen, which prose could be taken for.
+_PLAIN_NAMES = frozenset("""
+    mit isc zlib unlicense ncsa curl ruby vim openssl python php wtfpl beerware apache bsd gpl lgpl agpl mpl none noassertion
+""".split())
+
+
+def _names_license(token: str) -> bool:
+    return token == "(" or token in _PLAIN_NAMES or any(c.isdigit() or c == "-" for c in token)
 
 
 def to_postfix(expression: str) -> list[str] | None:
-    """The expression's operands and operators in postfix order; None if malformed."""
+    """The expression's operands and operators in postfix order; None if malformed.
+
+    It ends before prose, before a bracket that closes an earlier one, and
+    before the full stop of a sentence.
+    """
     out: list[str] = []
     held: list[str] = []
     operand_next = True
-    for token in _TOKEN.findall(expression.lower()):
+    tokens = [t.rstrip(".:") for t in _TOKEN.findall(expression.lower())]
+    for token, following in zip(tokens, [*tokens[1:], "("], strict=True):
         if token == "(" and operand_next:
             held.append(token)
+        elif token == ")" and not operand_next and "(" not in held:
+            break
         elif token == ")" and not operand_next:
             while held and held[-1] != "(":
                 out.append(held.pop())
-            if not held:
-                return None
             held.pop()
+        elif token in _BINDING and not operand_next and not _names_license(following):
+            break
         elif token in _BINDING and not operand_next:
             while held and held[-1] != "(" and _BINDING[held[-1]] >= _BINDING[token]:
                 out.append(held.pop())
@@ -125,6 +140,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, permitted: frozenset[st
     line = f" {b' '.join(words).decode('latin-1')} "
     starts: list[int] = []
     base: set[str] = set()
+    noticed: set[str] = set()
     labels: set[str] = set()
     expressions: list[str] = []
     score, allowed, tagged, seen, at = 0.0, None, False, 0, 0
@@ -134,7 +150,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, permitted: frozenset[st
             if label is None:
                 tagged = True
                 continue
-            labels.add(label)
+            noticed.add(label)
             if is_base:
                 base.add(label)
                 start = end - length + 1
@@ -150,11 +166,11 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, permitted: frozenset[st
                 labels |= licenses_in(postfix)
                 expressions.append(" ".join(postfix))
                 allowed = permits(postfix, permitted) and allowed is not False
-    if allowed is None and labels:
-        allowed = labels <= permitted
+    if noticed:
+        allowed = noticed <= permitted and allowed is not False
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
-        ",".join(sorted(base)), ",".join(sorted(labels)), score, expressions, allowed,
+        ",".join(sorted(base)), ",".join(sorted(labels | noticed)), score, expressions, allowed,
     )
 
 

@@ -21,31 +21,37 @@ SLICES = 256
 
 
 def find_exponent(
-    totals: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None
+    totals: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None, budget_tokens: int | None = None
 ) -> float:
     """The exponent for sources with the token counts ``tokens``.
 
-    With ``max_repeats``, the smallest exponent at which reading every source
-    at least once repeats none more often than that; with ``target_entropy``
+    With ``max_repeats``, the smallest exponent at which no source is read more
+    often than that, be it to read every source once or to fill
+    ``budget_tokens``; a budget that no exponent can fill so is an error.  With ``target_entropy``
     (a fraction of the most possible), the largest that reaches it.  With
     both, the limit on repeats wins.  Without either, or with one source, 1.
     """
-    def search(low_is_enough) -> float:
+    def search(low_is_enough) -> tuple[float, float]:
         low, high = 0.0, 1.0
         for _ in range(5):  # each pass tries 15 exponents, which settles four bisections
             tried = [low + (high - low) * i / 16 for i in range(1, 16)]
             ok = low_is_enough(tried)
             high = next((a for a, x in zip(tried, ok, strict=True) if x), high)
             low = max([low, *(a for a in tried if a < high)])
-        return (low + high) / 2
+        return low, high
 
     log = F.log("tokens")
-    n, least, most = totals.agg(F.count("*"), F.min("tokens"), F.max("tokens")).first()
+    n, least, most, total = totals.agg(F.count("*"), F.min("tokens"), F.max("tokens"), F.sum("tokens")).first()
+    if max_repeats is not None and budget_tokens is not None and n and budget_tokens > max_repeats * total:
+        raise ValueError(f"{total} tokens read {max_repeats} times at most cannot fill a budget of {budget_tokens}")
     if n < 2 or least == most or target_entropy is None and max_repeats is None:
         return 1.0
 
     def repeats_fit(tried: list[float]) -> list[bool]:
-        return [(most / least) ** (1 - a) <= max_repeats for a in tried]
+        if budget_tokens is None:
+            return [(most / least) ** (1 - a) <= max_repeats for a in tried]
+        sums = totals.agg(*(F.sum(F.exp(log * a)) for a in tried)).first()
+        return [math.exp(math.log(least) * (a - 1)) * budget_tokens / z <= max_repeats for a, z in zip(tried, sums, strict=True)]
 
     def entropy_missed(tried: list[float]) -> list[bool]:
         sums = totals.agg(*(x for a in tried for x in (F.sum(F.exp(log * a)), F.sum(F.exp(log * a) * log)))).first()
@@ -54,8 +60,8 @@ def find_exponent(
             for a, z, weighted in zip(tried, sums[::2], sums[1::2], strict=True)
         ]
 
-    exponents = [search(entropy_missed)] if target_entropy is not None else []
-    exponents += [search(repeats_fit)] if max_repeats is not None else []
+    exponents = [search(entropy_missed)[0]] if target_entropy is not None else []
+    exponents += [search(repeats_fit)[1]] if max_repeats is not None else []
     return max(exponents)
 
 
@@ -75,6 +81,8 @@ def mix_sources(
     ``mix_order`` (the place within the block).  Without ``budget_tokens`` the
     mixture is the smallest one that reads every document at least once; a
     smaller budget reads part of a source, never the same part of two passes.
+    No document is read more than ``max_repeats`` times, rounded up, with any
+    budget; one that would need more is an error.
     Tokens are counted as words between white space, one at least.
 
     A null source is a source of its own.  Repeated rows and null ids are read
@@ -88,7 +96,7 @@ def mix_sources(
         docs.select(F.col(source_column).alias("source"), slice_of.alias("slice"), words.alias("words"))
         .groupBy("source", "slice").agg(F.sum("words").alias("tokens")), "mixture-slices")
     totals = slices.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    exponent = find_exponent(totals, target_entropy, max_repeats)
+    exponent = find_exponent(totals, target_entropy, max_repeats, budget_tokens)
     weight = F.exp(F.log("tokens") * exponent)
     whole, longest = totals.agg(F.sum(weight), F.max(F.col("tokens") / weight)).first()
     budget = budget_tokens if budget_tokens is not None else (whole or 0) * (longest or 0)

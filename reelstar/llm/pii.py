@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.llm.expressions import in_chunks, let
+
 #: Code points before a span that are searched for context words.
 CONTEXT_CHARS = 40
 #: What may stand between the items of a list; context words before a list hold for all of it.
@@ -112,8 +114,16 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
             F.when(pair.match.isNotNull(), tail(F.concat(before, taken))).alias("before"), near.alias("near"),
             F.when(keep, F.concat(acc.spans, F.array(span))).otherwise(acc.spans).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(pairs, start, step, lambda acc: acc.spans)
+    def chunk(acc: Column, part: Column) -> Column:
+        none = F.array().cast(_SPANS)
+        begun = F.struct(acc.at.alias("at"), acc.before.alias("before"), acc.near.alias("near"), none.alias("spans"))
+        return let(F.aggregate(part, begun, step), lambda made: F.struct(
+            made.at.alias("at"), made.before.alias("before"), made.near.alias("near"),
+            F.concat(acc.lists, F.array(made.spans)).alias("lists")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"),
+                     F.array().cast(f"array<{_SPANS}>").alias("lists"))
+    spans = F.aggregate(in_chunks(pairs), start, chunk, lambda acc: F.flatten(acc.lists))
     some = F.contains(text, F.lit(kind.needs)) if kind.needs else F.rlike(text, F.lit(kind.pattern))
     return F.when(some, spans).otherwise(F.array().cast(_SPANS))
 
@@ -142,20 +152,25 @@ def mask_pii(docs: DataFrame, text_column: str = "text") -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), pii_spans(F.col(text_column)).alias("spans"))
     text = F.col("row").getField(text_column)
 
-    def step(acc: Column, span: Column) -> Column:
-        apart = span.start >= acc.at
-        before = F.substring(text, acc.at + 1, span.start - acc.at)
-        mask = F.concat(before, F.lit("["), F.upper(span.kind), F.lit("]"))
-        return F.struct(
-            F.greatest(acc.at, span.end).alias("at"),
-            F.when(apart, F.concat(acc.parts, F.array(mask))).otherwise(acc.parts).alias("parts"),
-        )
+    def chunk(acc: Column, spans: Column) -> Column:
+        """Masks the stretch of text that a chunk of spans reaches over."""
+        until = F.greatest(acc.at, F.coalesce(F.array_max(F.transform(spans, lambda s: s.end)), F.lit(0)))
+        return let(F.struct(F.substring(text, acc.at + 1, until - acc.at).alias("text"), until.alias("until")), lambda part: F.struct(
+            part.until.alias("at"), F.concat(acc.parts, F.array(cut(part.text, acc.at, spans))).alias("parts")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def cut(stretch: Column, first: Column, spans: Column) -> Column:
+        def step(acc: Column, span: Column) -> Column:
+            mask = F.concat(F.substring(stretch, acc.at - first + 1, span.start - acc.at), F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.struct(
+                F.greatest(acc.at, span.end).alias("at"),
+                F.when(span.start >= acc.at, F.concat(acc.parts, F.array(mask))).otherwise(acc.parts).alias("parts"))
+
+        return F.aggregate(spans, F.struct(first.alias("at"), none.alias("parts")), step, lambda acc: F.array_join(acc.parts, ""))
+
+    none = F.array().cast("array<string>")
     masked = F.aggregate(
-        "spans", start, step,
-        lambda acc: F.concat(F.array_join(acc.parts, ""), F.substring(text, acc.at + 1, F.length(text))),
-    )
+        in_chunks(F.col("spans")), F.struct(F.lit(0).alias("at"), none.alias("parts")), chunk,
+        lambda acc: F.concat(F.array_join(acc.parts, ""), F.substring(text, acc.at + 1, F.length(text))))
     new = F.when(F.size("spans") > 0, masked).otherwise(text)
     return packed.select(*(
         (new if c == text_column else F.col("row").getField(c)).alias(c) for c in docs.columns

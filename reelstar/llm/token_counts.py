@@ -31,6 +31,8 @@ _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 TABLE_SIZE, CACHE_SIZE = 50_000, 800_000
 #: Longer pieces are encoded each time, so that neither table grows with odd texts.
 _LONGEST = 64
+#: From here on only the library itself encodes a piece.
+_LONG_PIECE = 10_000
 
 _workers: dict[str, "_Lengths"] = {}
 
@@ -68,7 +70,8 @@ class _Lengths(dict):
 
     def encoded(self, piece: str) -> int:
         # Both encoders class Latin letters alike; newer scripts may differ between Unicode versions.
-        if self.quick and (piece.isascii() or max(piece) < "\u0250"):
+        # The quick one fails on very long runs of white space.
+        if self.quick and len(piece) <= _LONG_PIECE and (piece.isascii() or max(piece) < "\u0250"):
             return len(self.quick.encode_ordinary(piece))
         return len(self.library.encode(piece, add_special_tokens=False).ids)
 
