@@ -17,22 +17,35 @@ from reelstar.llm.pii import mask_pii
 from reelstar.llm.quality import drop_poor, fit_quality
 from reelstar.llm.storage import saved
 
+#: Column that numbers the rows of a stage while it decides which ones stay.
+ROW = "_stored_row"
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     return drop_poor(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Gives each row its own number, so that rows with equal or missing ids are told apart.
+
+    Stages read stored tables, whose rows get the same numbers each time.
+    """
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first stored row of each group of near copies; repeated rows are such a group."""
+    rows = _numbered(docs)
+    copies = near_duplicates(rows, id_column=ROW).where(F.col("component_id") != F.col(ROW))
+    return rows.join(copies.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents in which a passage of a benchmark item stands."""
-    hits = decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0")
-    return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drops every row in whose text a passage of a benchmark item stands."""
+    rows = _numbered(docs)
+    hits = decontaminate(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW).where("n_hit > 0")
+    return rows.join(hits.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
