@@ -8,6 +8,7 @@ of its first three common reference points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, combinations
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from reelstar.llm.components import components
 from reelstar.llm.storage import bounded, saved
 
-#: Reference points at most, chosen from a sample of so many vectors.
-REFERENCES, SAMPLE = 128, 4_000
+#: Reference points at least, and sampled vectors for each of them.
+REFERENCES, SAMPLED = 128, 32
+#: Reference points by the cube root of the number of vectors: a list is named by three, so lists keep their length.
+GROWTH = 6
 #: Nearest reference points that describe a vector, and how many of them name a list.
 NEAREST, SHARED = 5, 3
 #: Vectors of a list that are compared with each other in one piece.
 BLOCK = 1_000
+#: Cosines with reference points that a task holds at once.
+_COSINES = 4_000_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -33,11 +38,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _references(sample: np.ndarray) -> np.ndarray:
+def _sample(kinds: DataFrame, length: int, size: int) -> np.ndarray:
+    """About ``size`` unit vectors, chosen by the hash of their ids."""
+    share = math.ceil(2**32 * size / max(kinds.count(), 1))
+    rows = kinds.where(F.pmod(F.xxhash64("id"), F.lit(2**32)) < share).select("id", "vector").toArrow().combine_chunks()
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+    return _unit(vectors[np.argsort(rows["id"].to_numpy())])
+
+
+def _references(sample: np.ndarray, most: int) -> np.ndarray:
     """Points far from each other, so that near copies don't fill the descriptions."""
     chosen = [0]
     nearest = sample @ sample[0]
-    while len(chosen) < REFERENCES and nearest.min() < 0.8:
+    while len(chosen) < most and nearest.min() < 0.8:
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, sample @ sample[chosen[-1]])
     return sample[chosen]
@@ -59,16 +72,22 @@ def _linked(ids: np.ndarray, copies: np.ndarray, link: np.ndarray) -> tuple[np.n
 def _linked_kinds(usable: DataFrame, length: int, threshold: float) -> DataFrame:
     """``n_links`` and ``component_id`` of each different vector; all have the same length."""
     kinds = saved(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    sample = kinds.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()
-    references = _references(_unit(np.array([r.vector for r in sample])))
+    most = max(REFERENCES, math.ceil(GROWTH * kinds.count() ** (1 / 3)))
+    references = _references(_sample(kinds, length, most * SAMPLED), most)
     nearest = min(NEAREST, len(references))
     lists = list(combinations(range(nearest), min(SHARED, nearest)))
 
+    def nearest_references(unit: np.ndarray) -> np.ndarray:
+        return np.sort(np.argsort(-(unit @ references.T), axis=1)[:, :nearest], axis=1)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch.column("vector").flatten().to_numpy()
-            near = np.sort(np.argsort(-(_unit(flat.reshape(-1, length)) @ references.T), axis=1)[:, :nearest], axis=1)
-            codes = np.stack([near[:, c] @ (REFERENCES ** np.arange(len(c))) for c in map(list, lists)], axis=1)
+            unit = _unit(flat.reshape(-1, length))
+            step = max(_COSINES // len(references), 1)
+            near = np.concatenate(
+                [nearest_references(unit[i : i + step]) for i in range(0, len(unit), step)] or [np.empty((0, nearest), np.int64)])
+            codes = np.stack([near[:, c] @ (most ** np.arange(len(c))) for c in map(list, lists)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("copies"), batch.column("vector"),
                  pa.array(list(near), pa.list_(pa.int64())), pa.array(list(codes), pa.list_(pa.int64()))],
@@ -89,11 +108,13 @@ def _linked_kinds(usable: DataFrame, length: int, threshold: float) -> DataFrame
         "list", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "copies", "near", "vector")
 
     def compare(table: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-        last = table["list"][0] // REFERENCES ** (len(lists[0]) - 1)
+        last = table["list"][0] // most ** (len(lists[0]) - 1)
         unit = _unit(table["vector"])
-        marks = np.zeros((len(unit), REFERENCES + 1), np.float32)
-        np.put_along_axis(marks, np.where(table["near"] <= last, table["near"], REFERENCES), 1, axis=1)
-        marks = marks[:, :REFERENCES]
+        # Only the reference points up to the list's last one count; the others share the last column.
+        points, place = np.unique(np.where(table["near"] <= last, table["near"], most), return_inverse=True)
+        marks = np.zeros((len(unit), len(points)), np.float32)
+        np.put_along_axis(marks, place.reshape(len(unit), -1), 1, axis=1)
+        marks = marks[:, points < most]
         link = (unit @ unit.T >= threshold) & (marks @ marks.T == len(lists[0]))
         if table["x"][0] != table["y"][0]:
             link &= table["block"][:, None] != table["block"][None, :]

@@ -312,6 +312,25 @@ def test_vector_links_against_all_pairs(spark, monkeypatch):
     assert vectors.near_vectors(df.where("vec_id > 900")).count() == 5
 
 
+def test_vector_groups_against_all_pairs_with_more_references(spark, monkeypatch):
+    """Groups of clear copies are those of all pairs, also when the table asks for more reference points."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(300, 24))
+    made = np.array([c + rng.normal(size=24) * 0.02 for c in centres for _ in range(1 + rng.integers(4))], np.float32)
+    made = made[rng.permutation(len(made))]
+    unit = made.astype(float) / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    least = np.arange(len(made))
+    while (now := np.where(linked, least, len(made)).min(axis=1)).tolist() != least.tolist():
+        least = now
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<float>")
+    for growth in (vectors.GROWTH, 25):
+        monkeypatch.setattr(vectors, "GROWTH", growth)
+        got = by_id(vectors.near_vectors(df), "vec_id")
+        same = np.mean([got[i]["component_id"] == least[i] for i in range(len(made))])
+        assert same >= 0.95 and all(got[i]["component_id"] >= least[i] for i in range(len(made)))
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(i, [1.0, float(i), 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-2.0, 1.0]), (14, [1.0])]
     got = by_id(vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "vec_id")
