@@ -4,8 +4,8 @@ A byte-level BPE tokenizer cuts a text into pre-tokens and encodes each one by
 itself.  A single space between two other characters always starts a new
 pre-token, so a text's count is the sum over its pieces between spaces.
 Counting therefore needs no shuffle of pieces: a compact table with the lengths
-of the most frequent ones is broadcast, and each Python worker encodes what is
-missing there once and remembers it.
+of frequent ones, taken from a sample, is broadcast, and each Python worker
+encodes what is missing there once and remembers it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries of the broadcast table, and of each worker's cache before it starts afresh.
 TABLE_SIZE, CACHE_SIZE = 50_000, 800_000
+#: Texts, about, that tell which pieces are frequent.  Counts don't depend on them, only speed does.
+SAMPLE_TEXTS = 20_000
 #: Longer pieces are encoded each time, so that neither table grows with odd texts.
 _LONGEST = 64
 #: From here on only the library itself encodes a piece.
@@ -106,10 +108,10 @@ def special_tokens(tokenizer_json: str) -> list[str]:
 
 
 def frequent_pieces(docs: DataFrame, text_column: str = "text", size: int = TABLE_SIZE) -> list[str]:
-    """The ``size`` most frequent pieces between spaces over all texts.
+    """The ``size`` most frequent pieces between spaces in a sample of about ``SAMPLE_TEXTS`` texts.
 
     Each task counts its own texts and passes on only its ``size`` most
-    frequent ones, so what is summed and fetched never grows with the texts.
+    frequent ones, so what is summed and fetched never grows with the table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,9 @@ def frequent_pieces(docs: DataFrame, text_column: str = "text", size: int = TABL
             [pa.array([t for t, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
         )
 
-    counted = docs.select(F.col(text_column).cast("string").alias("text")).mapInArrow(count, "piece string, n long")
+    share = min(SAMPLE_TEXTS / max(docs.count(), 1), 1.0)
+    sample = docs.select(F.col(text_column).cast("string").alias("text")).sample(share, seed=1)
+    counted = sample.mapInArrow(count, "piece string, n long")
     top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
     return [r.piece for r in top.collect()]
 
