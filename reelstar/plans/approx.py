@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.time import hours_between
 from reelstar.plans.facts import RentalBase
+from reelstar.session import new_work_dir
 from reelstar.sources.clean import current_rentals
 
 
@@ -25,6 +26,43 @@ def approx_distinct_customers_per_month(rental: DataFrame, log2_size: int = 14)
     return m.groupBy("ano", "mes").agg(sketch.cast("bigint").alias("customers"))
 
 
+def customer_sketches(base: RentalBase, log2_size: int = 14) -> DataFrame:
+    """One stored theta sketch of the renting customers per month (``yyyymm``) and per store.
+
+    Every rental is read once: the sketches of a month in one store are merged
+    into those of the month and of the store.  Sketches stay under 128 KB at the default size, and
+    can be kept and merged with later ones without reading old rentals again.
+    """
+    month = (F.year("rental_date") * 100 + F.month("rental_date")).cast("long")
+    stores = base.src.inventory.select("inventory_id", F.col("store_id").cast("long").alias("store"))
+    parts = (
+        base.rentals.select("inventory_id", "customer_id", month.alias("month")).join(stores, "inventory_id", "left")
+        .groupBy("month", "store").agg(F.theta_sketch_agg("customer_id", log2_size).alias("sketch")))
+    sides = F.explode(F.array(
+        F.struct(F.lit("month").alias("kind"), F.col("month").alias("id")),
+        F.struct(F.lit("store").alias("kind"), F.col("store").alias("id")))).alias("side")
+    merged = parts.select("sketch", sides).where("side.id is not null").groupBy("side.kind", "side.id").agg(
+        F.theta_union_agg("sketch", log2_size).alias("sketch"))
+    path = new_work_dir(base.rentals.sparkSession, "customer-sketches")
+    merged.write.parquet(path)
+    return base.rentals.sparkSession.read.schema(merged.schema).parquet(path)
+
+
+def customers_in_common(sketches: DataFrame) -> DataFrame:
+    """Estimated customers that two months, or two stores, have in common; pairs without any are left out.
+
+    Only sketches are compared, so the work depends on the number of months
+    and stores, not on rentals.  Up to 16,384 customers are counted exactly at
+    the default size; beyond that the error is about 0.8% of both sides' customers together.
+    """
+    sized = sketches.withColumn("n", F.theta_sketch_estimate("sketch"))
+    one, two = (sized.select("kind", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "sketch", "n"))) for side in ("first", "second"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))
+    return one.join(two, "kind").where("first_id < second_id").select(
+        "kind", "first_id", "second_id", F.col("first_n").alias("first_customers"), F.col("second_n").alias("second_customers"),
+        shared.alias("shared_customers")).where("shared_customers > 0")
+
+
 def approx_rental_duration_quantiles(base: RentalBase, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of hours held, per film category (rank error 1/accuracy)."""
     r = base.rentals.where(F.col("return_date").isNotNull()).select(

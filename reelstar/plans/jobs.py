@@ -649,6 +649,20 @@ def unpaid_rentals_aging(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ages.unpaid_rentals_aging(_base(spark, sf_dir))
 
 
+def customers_in_common(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers that any two months, or any two stores, have in common."""
+    from reelstar.plans import approx
+
+    return approx.customers_in_common(approx.customer_sketches(_base(spark, sf_dir)))
+
+
+def rental_level_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a store's rentals changed level."""
+    from reelstar.plans import levels
+
+    return levels.rental_level_changes(levels.daily_rentals(_base(spark, sf_dir)))
+
+
 def migrate_legacy_fact(spark: SparkSession, sf_dir: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
     """The fact grains taken over from a legacy table that was loaded twice."""
     from reelstar.plans import legacy
