@@ -12,6 +12,7 @@ import duckdb
 import reelstar.plans.jobs as jobs
 import reelstar.plans.primitives as primitives
 import reelstar.streaming.jobs as streams
+from reelstar.schemas import SOURCE_SCHEMAS
 
 TABLES = ["rental", "payment", "inventory", "film", "film_category", "category", "actor",
           "film_actor", "renter", "address", "city", "staff"]
@@ -31,6 +32,12 @@ def norm(v):
     return v
 
 
+def table(spark, name: str, records: list[dict]):
+    """A source table of the given records; columns they leave out are null."""
+    schema = SOURCE_SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in records], schema)
+
+
 def rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 

@@ -4,20 +4,16 @@ import datetime as dt
 from decimal import Decimal
 from types import SimpleNamespace
 
+from helpers import table
+
 from reelstar.plans.facts import RentalBase
 from reelstar.plans.stock import copy_payback, film_stockouts
-from reelstar.schemas import SOURCE_SCHEMAS
 
 
 def day(number):
     return dt.datetime(2024, 1, number)
 
 
-def table(spark, name, rows):
-    fields = SOURCE_SCHEMAS[name].fields
-    return spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in rows], SOURCE_SCHEMAS[name])
-
-
 def base(spark, rentals, payments=()):
     """Copies 1 and 2 of film 10 and copy 3 of an unknown film, all in store 1; rentals are (id, copy, out, back)."""
     return RentalBase(SimpleNamespace(
