@@ -462,6 +462,18 @@ def cluster_payments_by_amount(spark, sf_dir):
     return M.cluster_by(store, "payment_by_amount", distinct_payments(Sources(spark, sf_dir).payment), "amount", "payment_id")
 
 
+def cluster_rentals_by_date_and_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current rentals rewritten for filters on the date, the customer or both."""
+    from reelstar.plans import maintenance as M
+    from reelstar.sources.clean import current_rentals
+
+    store = WarehouseStore(spark, new_work_dir(spark, "rentals-by-date-and-customer"))
+    # The ranges are measured before the rows are dealt out, so the cleaned rows are written once.
+    store.publish("rental_current", current_rentals(Sources(spark, sf_dir).rental))
+    return M.cluster_by_all(
+        store, "rental_clustered", store.read("rental_current"), ["rental_date", "customer_id"], "rental_id")
+
+
 def rentals_in_date_range(spark, sf_dir):
     """Daily rentals and revenue for March 2025, served from the date-ordered table."""
     from reelstar.plans import maintenance as M
@@ -663,6 +675,15 @@ def rental_level_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return levels.rental_level_changes(levels.daily_rentals(_base(spark, sf_dir)))
 
 
+def film_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Films scored by the rentals they lead to."""
+    from reelstar.plans import influence
+    from reelstar.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return influence.film_influence(influence.next_films(_base(spark, sf_dir)))
+
+
 def migrate_legacy_fact(spark: SparkSession, sf_dir: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
     """The fact grains taken over from a legacy table that was loaded twice."""
     from reelstar.plans import legacy

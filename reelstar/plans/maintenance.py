@@ -9,7 +9,8 @@ database's secondary indexes played).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.time import ntz
@@ -63,6 +64,45 @@ def cluster_by(store: WarehouseStore, name: str, df: DataFrame, *columns: str, p
     return store.read(name)
 
 
+def interleaved(columns: list[str], bits: int) -> Column:
+    """The lowest ``bits`` bits of each column, taken in turns: the place on a Z-order curve."""
+    place = F.lit(0).cast("long")
+    for bit in range(bits):
+        for i, name in enumerate(columns):
+            digit = F.shiftright(F.col(name).cast("long"), bit).bitwiseAND(F.lit(1))
+            place = place.bitwiseOR(F.shiftleft(digit, bit * len(columns) + i))
+    return place
+
+
+def cluster_by_all(
+    store: WarehouseStore, name: str, df: DataFrame, columns: list[str], key: str, partitions: int | None = None, bits: int = 8
+) -> DataFrame:
+    """Rewrite ``df`` so that a filter on any of ``columns``, or on several, skips most files.
+
+    Each column is cut into at most 2^bits ranges of about as many rows each,
+    and rows are ordered by the interleaved bits of their ranges (a Z-order
+    curve), then by ``key``, which lets rows of one very common value spread
+    over several files.  Nulls come first.  ``columns`` are numbers or times.
+    """
+    values = [f"_value_{c}" for c in columns]
+    ranges = [f"_range_{c}" for c in columns]
+    kinds = dict(df.dtypes)
+    numbers = df
+    for c, value in zip(columns, values, strict=True):
+        number = F.unix_micros(F.col(c).cast("timestamp")) if kinds[c].startswith("timestamp") else F.col(c)
+        numbers = numbers.withColumn(value, number.cast("double"))
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    lowest = float("-inf")
+    for value, place, cuts in zip(values, ranges, numbers.approxQuantile(values, shares, 0.25 / 2**bits), strict=True):
+        splits = [lowest, *sorted(set(cuts or [0.0])), float("inf")]
+        numbers = Bucketizer(splits=splits, inputCol=value, outputCol=place).transform(
+            numbers.withColumn(value, F.coalesce(F.nanvl(value, F.lit(None)), F.lit(lowest))))
+    placed = numbers.withColumn("_place", interleaved(ranges, bits))
+    parts = placed.repartitionByRange(partitions, "_place", key) if partitions else placed.repartitionByRange("_place", key)
+    store.publish(name, parts.sortWithinPartitions("_place", key).select(*df.columns))
+    return store.read(name)
+
+
 def rentals_in_date_range(
     rentals: DataFrame, payment: DataFrame, lo: str = "2025-03-01 00:00:00", hi: str = "2025-04-01 00:00:00"
 ) -> DataFrame:
