@@ -11,7 +11,8 @@ from reelstar.plans.approx import customer_sketches, customers_in_common
 from reelstar.plans.audits import month_restatements, reconcile_grains
 from reelstar.plans.facts import RentalBase
 from reelstar.plans.levels import rental_level_changes
-from reelstar.plans.models import monthly_rentals_forecast
+from reelstar.plans.models import customer_segments, monthly_rentals_forecast
+from reelstar.session import new_work_dir
 
 
 def base(spark, **tables):
@@ -111,3 +112,19 @@ def test_level_changes(spark):
     assert {s: (r.day - first).days for s, r in found.items()} == {1: 84, 2: 70}
     assert found[1].score is None and found[1].mean_after - found[1].mean_before == pytest.approx(5)
     assert found[2].score < -4
+
+
+def test_segments_are_the_groups_that_customers_form(spark):
+    """Four kinds of customers: busy and recent, busy long ago, rare and recent, rare long ago."""
+    rentals, payments, kinds = [], [], {}
+    for customer in range(40):
+        kinds[customer] = busy, recent = customer % 2 == 0, customer % 4 < 2
+        for i in range(30 + customer % 5 if busy else 1):
+            number = 100 * customer + i
+            when = at(12 if recent else 1, 1 + (customer + i) % 9)
+            rentals.append(rental(number, when, customer_id=customer))
+            payments.append(payment(number, number, "5.00", when))
+    found = customer_segments(base(spark, rental=rentals, payment=payments), new_work_dir(spark, "segments")).collect()
+    assert len(found) == 40
+    assert len({(kinds[r.customer_id], r.segment) for r in found}) == len({r.segment for r in found}) == 4
+    assert all(r.frequency == (30 + r.customer_id % 5 if kinds[r.customer_id][0] else 1) and r.monetary == 5 * r.frequency for r in found)
