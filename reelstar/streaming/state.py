@@ -1,16 +1,10 @@
 """Exactly-once incremental maintenance for micro-batch streams.
 
 Late rows must still count, so results cannot be finalised by a watermark.
-Instead each micro-batch (``foreachBatch``):
-
-1. appends its rows to a state table, under a folder named after the batch
-   id and partitioned by a key (day, month or hash bucket), overwriting that
-   batch folder if the batch is replayed after a failure, so nothing is
-   stored twice;
-2. recomputes the result only for the key values the batch touched, reading
-   just those partitions of the state (partition pruning);
-3. replaces those partitions of the result table (dynamic partition
-   overwrite), leaving every other partition untouched.
+Instead each micro-batch (``foreachBatch``) writes its rows into a folder named
+after the batch id, which a replay after a failure overwrites, so nothing is
+stored twice.  Once the stream is drained, the new batches are merged with the
+result of the last run (``merge_batches``).
 
 The streaming checkpoint records which batches are committed, so a stopped
 query restarted on the same checkpoint resumes where it left off.
@@ -22,7 +16,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.session import FileSystem
@@ -44,26 +37,6 @@ def stream_source(spark: SparkSession, folder: str, table: str, glob: str | None
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-class KeyedState:
-    """Rows accumulated across micro-batches, partitioned by ``key``."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
-        self.fs = FileSystem(spark, self.root)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").partitionBy(self.key).parquet(f"{self.root}/batch={batch_id:012d}")
-
-    def read(self, keys: list | None = None) -> DataFrame:
-        """All stored rows, or only those whose key is in ``keys`` (pruned scan)."""
-        if not self.fs.list_dirs(self.root):
-            return None
-        df = self.spark.read.option("basePath", self.root).parquet(self.root).drop("batch")
-        if keys is not None:
-            df = df.where(F.col(self.key).isin(keys))
-        return df
-
-
 def merge_batches(
     spark: SparkSession, changes: str, versions: str, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame | None:
@@ -85,22 +58,6 @@ def merge_batches(
     return spark.read.parquet(f"{versions}/{newest}") if newest else None
 
 
-def touched_keys(rows: DataFrame, key: str) -> list:
-    """Distinct key values of one micro-batch (bounded by the batch's time span)."""
-    return [r[0] for r in rows.select(key).distinct().collect()]
-
-
-def replace_partitions(result: DataFrame, path: str, key: str) -> None:
-    """Overwrite only the result partitions present in ``result``."""
-    spark = result.sparkSession
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        result.write.mode("overwrite").partitionBy(key).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
-
-
 def run_available(query_writer, checkpoint: str):
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

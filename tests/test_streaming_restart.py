@@ -1,5 +1,8 @@
 """Streams stopped part-way and restarted end with the batch answer."""
 
+import datetime as dt
+import decimal
+import glob
 import os
 import shutil
 
@@ -10,7 +13,7 @@ from reelstar.session import new_work_dir
 from reelstar.sources.clean import current_rentals
 from reelstar.sources.tables import read_source
 from reelstar.streaming.jobs import run_current_rentals_upsert, run_monthly_totals
-from helpers import rows
+from helpers import rows, table
 
 
 def split_table(src_folder: str, table: str, out_folder: str, parts: int) -> list[str]:
@@ -153,3 +156,29 @@ def test_a_second_run_reads_only_new_batches_and_the_last_result(spark, tmp_path
         got = merge_batches(spark, changes, versions, merge)
     assert sorted(r.id for r in got.collect()) == [0, 1, 2]
     assert read == [["000000000000"], ["000000000000", "000000000001"], ["000000000001", "000000000002"]]
+
+
+def test_late_rows_find_their_place_and_no_id_stays_in_a_state_store(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+
+    def arrive(name, records):
+        written = tmp_path / name
+        table(spark, name.split("-")[0], records).coalesce(1).write.parquet(str(written))
+        shutil.copy(next(written.glob("part-*.parquet")), arrivals / f"{name}.parquet")
+
+    def rental(number, hour, minute=0):
+        return {"rental_id": number, "customer_id": 7, "rental_date": dt.datetime(2024, 5, 1, hour, minute)}
+
+    # Made-up rows: the third rental comes last, after its payment,; the first comes twice.
+    arrive("rental-0", [rental(1, 10), rental(2, 13)])
+    arrive("payment-0", [{"payment_id": 5, "rental_id": 3, "amount": decimal.Decimal("2.50")}] * 2)
+    totals = new_work_dir(spark, "late-totals")
+
+    def run():
+        return rows(run_monthly_totals(spark, str(arrivals), totals, "rental-*.parquet", "payment-*.parquet"))
+
+    assert run() == {(2024, 5, 2, 0.0): 1}
+    arrive("rental-1", [rental(3, 11, 30), rental(1, 10)])
+    assert run() == {(2024, 5, 3, 2.5): 1}
+    assert not glob.glob(f"{totals}/**/state", recursive=True)
