@@ -1,24 +1,19 @@
-"""Visit state for the rental stream, kept per customer and day.
+"""Visits of customers: runs of rentals with no long gap between them.
 
-A state is the list of one customer's visits on one day as (start, last event,
-rentals), in microseconds since 1970.  New rentals (already de-duplicated by
-rental_id upstream) are merged in with one sweep over the visits and the new
-events sorted by start: two neighbours join when the next one starts at most
-``gap`` after the current one's last event, which is exactly how visits of
-the combined rentals split, so a late rental can bridge two stored visits.
-Visits that go on past midnight are joined when the result is read.
+Times are microseconds since 1970.  Each customer's rentals are split into
+visits day by day, so that a customer who rents all the time is spread over
+many tasks; visits that go on past midnight are joined afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VISIT_STATE = "starts array<long>, lasts array<long>, counts array<long>"
-VISIT_OUTPUT = "customer_id long, day long, start_us long, last_us long, rentals long"
+DAY_VISITS = "customer_id long, start_us long, last_us long, rentals long"
 
 
 def merge_visits(starts, lasts, counts, events, gap: int):
@@ -38,19 +33,22 @@ def merge_visits(starts, lasts, counts, events, gap: int):
     return out_s, out_l, out_c
 
 
-def visit_updater(gap: int):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        events = [int(t) for pdf in batches for t in pdf["t"].tolist()]
-        starts, lasts, counts = ([], [], [])
-        if state.exists:
-            starts, lasts, counts = (list(x) for x in state.get)
-        starts, lasts, counts = merge_visits(starts, lasts, counts, events, gap)
-        state.update((starts, lasts, counts))
-        n = len(starts)
-        yield pd.DataFrame({
-            "customer_id": [key[0]] * n, "day": [key[1]] * n, "start_us": starts, "last_us": lasts, "rentals": counts})
+def visits_of_days(gap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Splits rows of ``customer_id`` and ``times``, one customer's rentals of one day, into a row per visit."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            customers, starts, lasts, counts = [], [], [], []
+            for customer, times in zip(batch["customer_id"].to_pylist(), batch["times"].to_pylist()):
+                s, l, c = merge_visits([], [], [], times, gap)
+                customers += [customer] * len(s)
+                starts += s
+                lasts += l
+                counts += c
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, pa.int64()) for x in (customers, starts, lasts, counts)],
+                ["customer_id", "start_us", "last_us", "rentals"])
 
-    return update
+    return split
 
 
 def across_days(visits: DataFrame, gap: int) -> DataFrame:

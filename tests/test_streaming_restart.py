@@ -159,6 +159,8 @@ def test_a_second_run_reads_only_new_batches_and_the_last_result(spark, tmp_path
 
 
 def test_late_rows_find_their_place_and_no_id_stays_in_a_state_store(spark, tmp_path):
+    from reelstar.streaming.jobs import run_customer_visits
+
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
 
@@ -170,15 +172,20 @@ def test_late_rows_find_their_place_and_no_id_stays_in_a_state_store(spark, tmp_
     def rental(number, hour, minute=0):
         return {"rental_id": number, "customer_id": 7, "rental_date": dt.datetime(2024, 5, 1, hour, minute)}
 
-    # Made-up rows: the third rental comes last, after its payment,; the first comes twice.
+    # Made-up rows: the third rental comes last, after its payment, and bridges two visits; the first comes twice.
     arrive("rental-0", [rental(1, 10), rental(2, 13)])
     arrive("payment-0", [{"payment_id": 5, "rental_id": 3, "amount": decimal.Decimal("2.50")}] * 2)
-    totals = new_work_dir(spark, "late-totals")
+    visits, totals = new_work_dir(spark, "late-visits"), new_work_dir(spark, "late-totals")
 
     def run():
-        return rows(run_monthly_totals(spark, str(arrivals), totals, "rental-*.parquet", "payment-*.parquet"))
+        return (
+            rows(run_customer_visits(spark, str(arrivals), visits, "rental-*.parquet")),
+            rows(run_monthly_totals(spark, str(arrivals), totals, "rental-*.parquet", "payment-*.parquet")))
 
-    assert run() == {(2024, 5, 2, 0.0): 1}
+    assert run() == (
+        {(7, "2024-05-01T10:00:00", "2024-05-01T12:00:00", 1): 1, (7, "2024-05-01T13:00:00", "2024-05-01T15:00:00", 1): 1},
+        {(2024, 5, 2, 0.0): 1})
     arrive("rental-1", [rental(3, 11, 30), rental(1, 10)])
-    assert run() == {(2024, 5, 3, 2.5): 1}
-    assert not glob.glob(f"{totals}/**/state", recursive=True)
+    assert run() == ({(7, "2024-05-01T10:00:00", "2024-05-01T15:00:00", 3): 1}, {(2024, 5, 3, 2.5): 1})
+    for work in (visits, totals):
+        assert not glob.glob(f"{work}/**/state", recursive=True)
