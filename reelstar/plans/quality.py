@@ -77,27 +77,18 @@ def check_foreign_keys(src) -> DataFrame:
 
 
 def source_profile(src) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every source column."""
+    """Rows, NULLs and exact distinct non-NULL values of every source column.
+
+    Each column is grouped by its values on its own, so a task holds the
+    values of one column only, and the file scan reads no other.
+    """
     parts = []
     for table, schema in SOURCE_SCHEMAS.items():
-        df = src.table(table)
-        cols = [f.name for f in schema.fields]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-        one = df.agg(*aggs)
-        structs = [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_values"))
-            for i, c in enumerate(cols)
-        ]
-        parts.append(
-            one.select(F.col("_rows"), F.explode(F.array(*structs)).alias("p")).select(
-                F.lit(table).alias("table_name"),
-                F.col("p.column_name").alias("column_name"),
-                F.col("_rows").alias("row_count"),
-                F.col("p.nulls").alias("nulls"),
-                F.col("p.distinct_values").alias("distinct_values"),
-            )
-        )
+        for column in schema.names:
+            values = src.table(table).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"),
+            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
     return reduce(DataFrame.unionByName, parts)

@@ -113,3 +113,10 @@ def test_rental_payment_join_needs_one_shuffle_per_side(spark, base):
     assert len(exchanges) == 3, plan
     assert sum("rental_id" in line for line in exchanges) == 2
     assert "SortMergeJoin" in plan
+
+
+def test_profile_groups_each_column_on_its_own(base):
+    from reelstar.plans.quality import source_profile
+
+    # An Expand would copy every row once per column and keep the values of all columns in one task's memory.
+    assert "Expand" not in plan_of(source_profile(base.src))
