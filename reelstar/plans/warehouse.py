@@ -21,7 +21,7 @@ from reelstar.plans.facts import RentalBase, grain_rows
 from reelstar.plans.reports import REPORT_NEEDS, REPORTS
 from reelstar.schemas import DIMENSIONS, FACT_KEY_DIMENSION, GRAINS
 from reelstar.session import new_work_dir
-from reelstar.sources.clean import current_rentals, rental_measures
+from reelstar.sources.clean import current_rentals, with_payments
 from reelstar.sources.tables import Sources
 
 DIMENSION_LOADS = {
@@ -102,7 +102,7 @@ class Warehouse:
         self.src, self._base = src, None
 
     def base(self, run_id: str | None = None) -> RentalBase:
-        """Cleaned rentals and measures, written once by this object and reused.
+        """Cleaned rentals, measures and sums per film and month, each written once by this object and reused.
 
         Only a restart of the run that wrote them takes them over; any other
         run cleans the extracts as they are now.
@@ -113,11 +113,15 @@ class Warehouse:
             done = run_id and self._marker(run_id, "clean_rentals")
             if not (done and self.store.fs.exists(done)):
                 self.store.publish("clean_rental", current_rentals(self.src.rental), key=["rental_id"])
-                self.store.publish("clean_rental_measures", rental_measures(self.src.rental, self.src.payment))
+                rentals = self.store.read("clean_rental")
+                self.store.publish("clean_rental_measures", with_payments(rentals, self.src.payment))
+                measured = RentalBase(self.src, rentals, self.store.read("clean_rental_measures"))
+                self.store.publish("rentals_per_film_month", measured.film_months(paid=True))
                 if done:
                     self.store.fs.mkdirs(done)
             self._base = RentalBase(
-                self.src, self.store.read("clean_rental"), self.store.read("clean_rental_measures")
+                self.src, self.store.read("clean_rental"), self.store.read("clean_rental_measures"),
+                self.store.read("rentals_per_film_month"),
             )
         return self._base
 

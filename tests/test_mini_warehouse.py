@@ -15,6 +15,7 @@ from reelstar.functions.calendar import number_months
 from reelstar.operators.store import WarehouseStore
 from reelstar.plans import dimensions as D
 from reelstar.plans import facts as FX
+from reelstar.plans import warehouse
 from reelstar.plans import reports as R
 from reelstar.plans.warehouse import load_dimensions
 from reelstar.schemas import GRAINS, SOURCE_SCHEMAS
@@ -151,3 +152,18 @@ def test_reports(store):
     r1 = [tuple(r) for r in R.film_category_month_report(store).collect()]
     assert r1 == [("ALPHA", "Action", 1, 2, 2025), ("ALPHA", "Action", 2, 11, 2024),
                   ("BETA", "Action", 1, 1, 2025), ("BETA", "Drama", 1, 1, 2025)]
+
+
+def _written(mini, folder) -> str:
+    for name in SOURCE_SCHEMAS:
+        getattr(mini, name).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_grains_share_the_sums_per_film_and_month(mini, spark, tmp_path):
+    wh = warehouse.Warehouse(spark, _written(mini, tmp_path), new_work_dir(spark, "shared-sums"))
+    stored = {(r.film_id, r.ano, r.mes): (r.n, r.v) for r in wh.base().film_months().collect()}
+    assert stored == {
+        (1, 2024, 11): (2, Decimal("5.99")), (2, 2025, 1): (1, None), (3, 2025, 1): (1, Decimal("0.00")),
+        (1, 2025, 2): (1, Decimal("5.00"))}
+    assert all("rentals_per_film_month" in f for f in wh.base().film_months().inputFiles())
