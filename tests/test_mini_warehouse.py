@@ -15,11 +15,12 @@ from reelstar.functions.calendar import number_months
 from reelstar.operators.store import WarehouseStore
 from reelstar.plans import dimensions as D
 from reelstar.plans import facts as FX
-from reelstar.plans import warehouse
+from reelstar.plans import jobs, warehouse
 from reelstar.plans import reports as R
 from reelstar.plans.warehouse import load_dimensions
 from reelstar.schemas import GRAINS, SOURCE_SCHEMAS
 from reelstar.session import new_work_dir
+from reelstar.sources.clean import current_rentals
 
 TS = "2024-01-01 00:00:00"
 
@@ -160,6 +161,14 @@ def _written(mini, folder) -> str:
     return str(folder)
 
 
+def test_append_loads_clean_the_rentals_once(mini, spark, tmp_path, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(warehouse, "current_rentals", lambda rental: cleaned.append(1) or current_rentals(rental))
+    counts = {r.grain: r.row_count for r in jobs.fact_loads_append_twice(spark, _written(mini, tmp_path)).collect()}
+    assert len(cleaned) == 1
+    assert set(counts) == set(GRAINS) and all(n % 2 == 0 for n in counts.values())
+
+
 def test_grains_share_the_sums_per_film_and_month(mini, spark, tmp_path):
     wh = warehouse.Warehouse(spark, _written(mini, tmp_path), new_work_dir(spark, "shared-sums"))
     stored = {(r.film_id, r.ano, r.mes): (r.n, r.v) for r in wh.base().film_months().collect()}
