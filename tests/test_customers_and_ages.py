@@ -5,6 +5,7 @@ import itertools
 import os
 from collections import Counter, defaultdict
 from contextlib import redirect_stdout
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,17 @@ def test_a_month_is_read_by_its_dates(spark, data_dir):
         month.explain("formatted")
     pushed = next(line for line in plan.getvalue().splitlines() if line.startswith("PushedFilters"))
     assert "GreaterThanOrEqual(rental_date,2025-03-01" in pushed and "LessThan(rental_date,2025-04-01" in pushed
+
+
+def test_film_sets_with_many_customers_who_rented_everything(spark):
+    """Ten made-up house accounts hold 1,400 films each; twelve customers hold the first three."""
+    films, now = 1400, F.lit("2024-01-01").cast("timestamp_ntz")
+    house = spark.range(films).crossJoin(spark.range(10).withColumnRenamed("id", "customer_id"))
+    others = spark.range(3).crossJoin(spark.range(10, 22).withColumnRenamed("id", "customer_id"))
+    rentals = house.union(others).select(
+        (F.col("customer_id") * films + F.col("id")).alias("rental_id"), now.alias("rental_date"),
+        F.col("id").alias("inventory_id"), "customer_id")
+    inventory = spark.range(films).select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id"))
+    base = RentalBase(SimpleNamespace(spark=spark, inventory=inventory), rentals=rentals)
+    got = {(tuple(r.films), r.customers, round(r.lift, 9)) for r in customers.films_rented_together(base, 20).collect()}
+    assert got == {(films, 22, 1.0) for films in [(0, 1), (0, 2), (1, 2), (0, 1, 2)]}
