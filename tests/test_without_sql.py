@@ -159,3 +159,13 @@ def test_namesakes_match_python_case_folding(spark, medium):
         groups.setdefault(key, []).append(cid)
     want = {k: (len(v), sorted(v)) for k, v in groups.items() if len(v) >= 2}
     assert got == want
+
+
+def test_rows_for_fitting_come_in_small_parts(spark, monkeypatch):
+    from reelstar.plans import models
+
+    monkeypatch.setattr(models, "ROWS_PER_PART", 100)
+    whole = spark.range(2000).withColumnRenamed("id", "rental_id").coalesce(1)
+    parts = [len(p) for p in models._in_small_parts(whole, "rental_id").rdd.glom().collect()]
+    assert sum(parts) == 2000 and max(parts) < 200
+    assert models._in_small_parts(spark.range(50, numPartitions=2), "id").rdd.getNumPartitions() == 2
