@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.plans.nightly import extracted_before
-from reelstar.plans.warehouse import Warehouse, run_concurrently
+from reelstar.plans.warehouse import Warehouse, load_dimensions, run_concurrently
 from reelstar.schemas import DIMENSIONS, GRAINS
 
 LEGACY_TABLE = "emprestimo_legado"
@@ -14,8 +14,12 @@ LEGACY_TABLE = "emprestimo_legado"
 
 def build_legacy_table(warehouse: Warehouse, cutoff: str) -> None:
     """Write the table as the source system left it: all loads appended as of ``cutoff``, then all again."""
-    warehouse.load_dimensions(DIMENSIONS)
-    for src in (extracted_before(warehouse.src, cutoff), warehouse.src):
+    extracts = extracted_before(warehouse.src, cutoff), warehouse.src
+    warehouse.load_dimensions(name for name in DIMENSIONS if name != "cliente")
+    for src in extracts:
+        # A customer whose later address has no known city is only found in the earlier extract; the first loads count it.
+        load_dimensions(warehouse.store, src, ["cliente"], needed=False)
+    for src in extracts:
         warehouse.read_from(src)
         # One after the other: ids must follow the order of the loads.
         for grain in GRAINS:

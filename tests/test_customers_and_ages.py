@@ -1,5 +1,6 @@
 """Film sets, erasure, the legacy table and missing keys, on made-up rows or against a plain recount."""
 
+import datetime as dt
 import io
 import itertools
 import os
@@ -8,13 +9,15 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from helpers import table
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.operators.store import WarehouseStore
 from reelstar.plans import customers, jobs, legacy, primitives
 from reelstar.plans.facts import RentalBase
-from reelstar.schemas import FACT
+from reelstar.plans.warehouse import Warehouse
+from reelstar.schemas import FACT, SOURCE_SCHEMAS
 from reelstar.session import new_work_dir
 from reelstar.sources.clean import current_renters
 from reelstar.sources.tables import Sources
@@ -97,6 +100,32 @@ def test_migrated_grains_equal_a_fresh_load(spark, data_dir):
     assert Counter(jobs.migrate_legacy_fact(spark, folder).collect()) == Counter(fresh.collect())
 
 
+def test_takeover_with_a_customer_who_moved_to_an_unknown_city(spark, tmp_path):
+    """Made-up tables: customer 2 lived in a known city until after the cutoff, so only the first round counts that rental by city."""
+    def at(day):
+        return dt.datetime.fromisoformat(day)
+
+    old, new = at("2025-01-01"), at("2025-07-01")
+    tables = {name: [] for name in SOURCE_SCHEMAS} | {
+        "city": [{"city_id": 1, "city": "Natal", "country": "Brazil", "last_update": old}],
+        "address": [{"address_id": 1, "city_id": 1, "last_update": old}, {"address_id": 2, "city_id": 99, "last_update": old}],
+        "renter": [
+            {"customer_id": 1, "first_name": "Ana", "address_id": 1, "last_update": old},
+            {"customer_id": 2, "first_name": "Rui", "address_id": 1, "last_update": old},
+            {"customer_id": 2, "first_name": "Rui", "address_id": 2, "last_update": new}],
+        "film": [{"film_id": 1, "title": "ALPHA", "last_update": old}],
+        "inventory": [{"inventory_id": 1, "film_id": 1, "last_update": old}],
+        "rental": [
+            {"rental_id": c, "rental_date": old, "inventory_id": 1, "customer_id": c, "staff_id": 1, "last_update": old} for c in (1, 2)]}
+    warehouse = Warehouse(spark, "", str(tmp_path / "w"))
+    warehouse.read_from(SimpleNamespace(spark=spark, **{name: table(spark, name, records) for name, records in tables.items()}))
+    legacy.build_legacy_table(warehouse, "2025-06-01 00:00:00")
+    stored = warehouse.store.read(legacy.LEGACY_TABLE).where("id_cliente is not null").orderBy("id").collect()
+    assert sorted(r.id_cliente for r in stored[:2]) == [1, 2] and [r.id_cliente for r in stored[2:]] == [1]
+    kept = legacy.migrate_legacy_fact(warehouse).where("grain = 'fact_customer_location_month'").collect()
+    assert [(r.id_cliente, r.id_localizacao, r.quantidade_emprestimos) for r in kept] == [(1, 1, 1)]
+
+
 def test_missing_fact_keys_are_listed(spark, data_dir):
     from reelstar.plans.warehouse import warehouse_with
 
